@@ -1,0 +1,115 @@
+"""Exact "stored text contains the needle" lookups without a nested-loop join.
+
+A text that contains a needle contains every substring of it. The stored
+side is indexed by its distinct grams: every substring of length 1 to 3.
+Each needle picks one of its own grams, the least frequent one in the index
+(a needle of up to three characters is its own gram), joins the index on it,
+and the literal containment test confirms each hit. No match is lost, and a
+needle only meets the stored rows that share its rarest gram.
+
+Both sides are reduced first: needles to their distinct tuples, stored rows
+to distinct folded texts with their aggregates already taken, so repeated
+names cost nothing extra. A needle whose gram is absent from the index
+cannot match and stops there. Empty needles match every stored row of their
+equality key and are answered from a per-key aggregate instead of a join.
+Hot grams are left to adaptive execution, which splits skewed join
+partitions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+GRAM = 3
+AGG_MIN, AGG_ANY = "min", "any"
+
+
+def grams(text: Column, max_len: int = GRAM) -> Column:
+    """Distinct substrings of ``text`` of length 1 to ``max_len``."""
+    parts = []
+    for k in range(1, max_len + 1):
+        parts.append(F.when(
+            F.length(text) >= k,
+            F.transform(F.sequence(F.lit(1), F.length(text) - k + 1), lambda i: F.substring(text, i, k)),
+        ).otherwise(F.array().cast("array<string>")))
+    return F.array_distinct(F.flatten(F.array(*parts)))
+
+
+def needle_grams(text: Column) -> Column:
+    """The grams a needle can be looked up by: its trigrams, or itself when
+    shorter than three characters; none when empty."""
+    n = F.length(text)
+    tri = F.transform(F.sequence(F.lit(1), n - GRAM + 1), lambda i: F.substring(text, i, GRAM))
+    return F.when(n >= GRAM, F.array_distinct(tri)).when(n > 0, F.array(text)).otherwise(
+        F.array().cast("array<string>"))
+
+
+def _tagged(arr: Column, tag: int) -> Column:
+    """Each gram as ``struct(tag, gram)``."""
+    return F.transform(arr, lambda g: F.struct(F.lit(tag).alias("tag"), g.alias("gram")))
+
+
+def _agg(kind: str, c: str, name: str) -> Column:
+    if kind == AGG_MIN:
+        return F.min(c).alias(name)
+    if kind == AGG_ANY:
+        return F.lit(True).alias(name)
+    raise ValueError(kind)
+
+
+def contains_lookup(probe: DataFrame, index: DataFrame, eq_keys: Sequence[str],
+                    needles: Sequence[tuple[str, str]], aggs: dict[str, tuple[str, str]]) -> DataFrame:
+    """For each distinct ``(eq_keys, needle columns)`` of ``probe``, aggregates
+    over the ``index`` rows with equal ``eq_keys`` whose every hay column
+    contains its needle, ignoring case and literally.
+
+    ``needles`` pairs a probe column with an index column. ``aggs`` maps an
+    output name to ``("min", index column)`` or ``("any", _)``. Only needle
+    tuples with at least one match are returned; NULL needles never match
+    (callers turn a missing needle into '' when it should act as empty).
+    """
+    eq = list(eq_keys)
+    ncols = [f"_n{i}" for i in range(len(needles))]
+    hcols = [f"_h{i}" for i in range(len(needles))]
+    q = probe.select(*eq, *[F.lower(F.col(p)).alias(n) for (p, _), n in zip(needles, ncols)]).distinct()
+    q = q.where(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in ncols]))
+    payload = sorted({c for _, (kind, c) in aggs.items() if kind == AGG_MIN})
+    h = index.select(*eq, *[F.lower(F.col(s)).alias(hc) for (_, s), hc in zip(needles, hcols)], *payload)
+    h = h.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in hcols + eq]))
+    pre = [F.min(c).alias(c) for c in payload] or [F.count("*").alias("_rows")]
+    h = h.groupBy(*eq, *hcols).agg(*pre)
+
+    def finish(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(*eq, *ncols).agg(*[_agg(kind, c, name) for name, (kind, c) in aggs.items()])
+
+    # Index grams, tagged by which hay column they come from.
+    h_grams = h.select("*", F.explode(F.array(*[
+        _tagged(grams(F.col(hc)), i) for i, hc in enumerate(hcols)
+    ])).alias("_gs")).select("*", F.explode("_gs").alias("_g")).drop("_gs") \
+        .select(*eq, *hcols, *payload, F.col("_g.tag").alias("tag"), F.col("_g.gram").alias("gram"))
+    freq = h_grams.groupBy(*eq, "tag", "gram").agg(F.count("*").alias("_freq"))
+
+    q_grams = q.select("*", F.flatten(F.array(*[
+        _tagged(needle_grams(F.col(nc)), i) for i, nc in enumerate(ncols)
+    ])).alias("_gs"))
+    empty = q_grams.where(F.size("_gs") == 0).drop("_gs")
+    chosen = q_grams.where(F.size("_gs") > 0).select(*eq, *ncols, F.explode("_gs").alias("_g")).select(
+        *eq, *ncols, F.col("_g.tag").alias("tag"), F.col("_g.gram").alias("gram")
+    ).join(freq, [*eq, "tag", "gram"], "left").groupBy(*eq, *ncols).agg(
+        F.min(F.struct(F.coalesce("_freq", F.lit(0)).alias("f"), "tag", "gram")).alias("_best")
+    ).where(F.col("_best.f") > 0).select(*eq, *ncols, F.col("_best.tag").alias("tag"),
+                                         F.col("_best.gram").alias("gram"))
+
+    hits = chosen.join(h_grams, [*eq, "tag", "gram"]).where(
+        reduce(lambda a, b: a & b, [F.col(hc).contains(F.col(nc)) for nc, hc in zip(ncols, hcols)])
+    )
+    # Empty needles: one aggregate row per equality key (a single row when
+    # there is no key), joined on the key; a key with no stored rows drops out.
+    by_key = h.groupBy(*eq).agg(F.count("*").alias("_n"), *[F.min(c).alias(c) for c in payload]) \
+        .where(F.col("_n") > 0).drop("_n").withColumn("_k", F.lit(0))
+    empty_hits = empty.withColumn("_k", F.lit(0)).join(by_key, [*eq, "_k"]).drop("_k")
+    return finish(hits).unionByName(finish(empty_hits))
