@@ -4,7 +4,9 @@ A global ``row_number()`` would move every row into one partition. Instead
 rows are range-partitioned on the sort key, each range is numbered locally,
 and a running total over the per-range counts (one row per range, so tiny)
 gives each range its offset. The result equals a global rank by the sort key
-whatever the partitioning, provided the sort key is unique.
+whatever the partitioning, provided the sort key is unique. The numbered
+ranges are checkpointed into the shared folder so that every reader sees the
+same ranges, even after an executor is lost.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcrm.session import shared_dir
+
 
 def _ranges(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -27,7 +31,11 @@ def assign_dense_ids(df: DataFrame, order_by: Sequence[str], start: int | Column
     subquery for the table's largest key).
     """
     n = ranges or _ranges(df)
-    bucketed = df.repartitionByRange(n, *order_by).withColumn("_range", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    # The range a row lands in is only stable once written: it is read twice
+    # below (counts and local numbers), so it is checkpointed first.
+    bucketed = df.repartitionByRange(n, *order_by).withColumn("_range", F.spark_partition_id()) \
+        .checkpoint(eager=True)
     counts = bucketed.groupBy("_range").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_range",
