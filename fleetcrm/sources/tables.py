@@ -39,13 +39,14 @@ class Tables:
         return read_table(self.spark, self.folder, name, columns)
 
 
-def write_snapshot(df: DataFrame, folder: str, name: str) -> str:
+def write_snapshot(df: DataFrame, folder: str, name: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as a new snapshot of table ``name`` under ``folder``.
 
-    A snapshot folder is always new; inputs are never overwritten.
+    A snapshot folder is always new; inputs are never overwritten. Streaming
+    batches pass ``overwrite`` so that a replayed batch replaces its own output.
     """
     path = table_path(folder, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode(mode).parquet(path)
     return path
 
 
