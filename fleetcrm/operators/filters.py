@@ -37,15 +37,19 @@ def filter_tag(accounts: DataFrame, customer_status: str, lead_status: str | Non
 def not_converted(status: str | Column = "status") -> Column:
     """A lead not yet converted: status present and not 'customer'."""
     s = F.col(status) if isinstance(status, str) else status
-    return F.coalesce(s.isNotNull() & (F.lower(F.trim(s)) != "customer"), F.lit(False))
+    return s.isNotNull() & (F.lower(F.trim(s)) != "customer")
 
 
 def live_condition(status: str = "") -> Column:
     """Live accounts: ``flg_is_active = 0``. Leads must also be unconverted;
-    the dead-lead status waives their active test."""
+    the dead-lead status waives their active test.
+
+    A filter predicate (NULL counts as not live). It is written without a
+    NULL guard so that, once the union of customers and leads fixes
+    ``is_lead`` per branch, the flag test reaches each Parquet scan."""
     active = F.col("flg_is_active") == 0
     lead = not_converted() if status == DEAD_LEAD_STATUS else (active & not_converted())
-    return F.coalesce(F.when(F.col("is_lead"), lead).otherwise(active), F.lit(False))
+    return (~F.col("is_lead") & active) | (F.col("is_lead") & lead)
 
 
 def filter_live(accounts: DataFrame, status: str = "") -> DataFrame:
@@ -62,7 +66,7 @@ def filter_attributes(accounts: DataFrame, owner: int = 0, source: int = 0, from
         cond = cond & (F.col("in_source_id") == source)
     if from_feed:
         cond = cond & (~F.col("is_lead") | (F.col("from_google") == 1))
-    return accounts.where(F.coalesce(cond, F.lit(False)))
+    return accounts.where(cond)
 
 
 def filter_selected(accounts: DataFrame, customer_ids: DataFrame | None = None,
@@ -83,14 +87,16 @@ def filter_selected(accounts: DataFrame, customer_ids: DataFrame | None = None,
 
 def date_window(x: Column, start: dt.date | None, end: dt.date | None, is_timestamp: bool) -> Column:
     """``start <= x <= end + 1 day``: the next midnight for timestamps and the
-    whole next day for dates. A missing bound is open."""
+    whole next day for dates. A missing bound is open. Like every facet here
+    it is a filter predicate: NULL fails, and no NULL guard keeps it from
+    being pushed into the scan."""
     cond = F.lit(True)
     if start is not None:
         cond = cond & (x >= (F.lit(dt.datetime.combine(start, dt.time())) if is_timestamp else F.lit(start)))
     if end is not None:
         nxt = end + dt.timedelta(days=1)
         cond = cond & (x <= (F.lit(dt.datetime.combine(nxt, dt.time())) if is_timestamp else F.lit(nxt)))
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def filter_dates(accounts: DataFrame, date_type: int | None, start: dt.date | None, end: dt.date | None) -> DataFrame:
@@ -106,7 +112,7 @@ def filter_min_units(accounts_with_units: DataFrame, n: int) -> DataFrame:
     """``units >= n`` when n > 0; NULL units fail."""
     if n <= 0:
         return accounts_with_units
-    return accounts_with_units.where(F.coalesce(F.col("units") >= n, F.lit(False)))
+    return accounts_with_units.where(F.col("units") >= n)
 
 
 def filter_location(accounts: DataFrame, addresses: DataFrame | None, location: int | None = None,
@@ -115,7 +121,7 @@ def filter_location(accounts: DataFrame, addresses: DataFrame | None, location:
     location the hidden (training) branch is left out by home branch; a NULL
     home is dropped."""
     if not location:
-        return accounts.where(F.coalesce(F.col("in_location_id") != hidden, F.lit(False)))
+        return accounts.where(F.col("in_location_id") != hidden)
     at = addresses.where(F.col("in_location_id") == location).select(*KEY).distinct()
     return accounts.join(at.withColumn("_at", F.lit(True)), KEY, "left").where(
         F.coalesce(F.col("in_location_id") == location, F.lit(False)) | F.col("_at").isNotNull()

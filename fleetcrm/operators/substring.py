@@ -1,7 +1,8 @@
 """Exact "stored text contains the needle" lookups without a nested-loop join.
 
 A text that contains a needle contains every substring of it. The stored
-side is indexed by its distinct grams: every substring of length 1 to 3.
+side is indexed by its distinct grams: every substring of length 3, plus
+the 1 and 2 character substrings where a probe's needles are all shorter.
 Each needle picks one of its own grams, the least frequent one in the index
 (a needle of up to three characters is its own gram), joins the index on it,
 and the literal containment test confirms each hit. No match is lost, and a
@@ -25,13 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 3
-AGG_MIN, AGG_ANY = "min", "any"
+AGG_MIN, AGG_MAX, AGG_ANY = "min", "max", "any"
 
 
-def grams(text: Column, max_len: int = GRAM) -> Column:
-    """Distinct substrings of ``text`` of length 1 to ``max_len``."""
+def grams(text: Column, shortest: int = 1, longest: int = GRAM) -> Column:
+    """Distinct substrings of ``text`` with lengths from ``shortest`` to ``longest``."""
     parts = []
-    for k in range(1, max_len + 1):
+    for k in range(shortest, longest + 1):
         parts.append(F.when(
             F.length(text) >= k,
             F.transform(F.sequence(F.lit(1), F.length(text) - k + 1), lambda i: F.substring(text, i, k)),
@@ -56,6 +57,8 @@ def _tagged(arr: Column, tag: int) -> Column:
 def _agg(kind: str, c: str, name: str) -> Column:
     if kind == AGG_MIN:
         return F.min(c).alias(name)
+    if kind == AGG_MAX:
+        return F.max(c).alias(name)
     if kind == AGG_ANY:
         return F.lit(True).alias(name)
     raise ValueError(kind)
@@ -68,7 +71,9 @@ def contains_lookup(probe: DataFrame, index: DataFrame, eq_keys: Sequence[str],
     contains its needle, ignoring case and literally.
 
     ``needles`` pairs a probe column with an index column. ``aggs`` maps an
-    output name to ``("min", index column)`` or ``("any", _)``. Only needle
+    output name to ``("min", index column)``, ``("max", index column)`` or
+    ``("any", _)``; with ``max`` over per-source flags one union index
+    answers several questions in one pass. Only needle
     tuples with at least one match are returned; NULL needles never match
     (callers turn a missing needle into '' when it should act as empty).
     """
@@ -77,26 +82,47 @@ def contains_lookup(probe: DataFrame, index: DataFrame, eq_keys: Sequence[str],
     hcols = [f"_h{i}" for i in range(len(needles))]
     q = probe.select(*eq, *[F.lower(F.col(p)).alias(n) for (p, _), n in zip(needles, ncols)]).distinct()
     q = q.where(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in ncols]))
-    payload = sorted({c for _, (kind, c) in aggs.items() if kind == AGG_MIN})
+    kinds = {c: kind for _, (kind, c) in aggs.items() if kind in (AGG_MIN, AGG_MAX)}
+    payload = sorted(kinds)
     h = index.select(*eq, *[F.lower(F.col(s)).alias(hc) for (_, s), hc in zip(needles, hcols)], *payload)
     h = h.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in hcols + eq]))
-    pre = [F.min(c).alias(c) for c in payload] or [F.count("*").alias("_rows")]
+    pre = [_agg(kinds[c], c, c) for c in payload] or [F.count("*").alias("_rows")]
     h = h.groupBy(*eq, *hcols).agg(*pre)
 
     def finish(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy(*eq, *ncols).agg(*[_agg(kind, c, name) for name, (kind, c) in aggs.items()])
 
-    # Index grams, tagged by which hay column they come from.
-    h_grams = h.select("*", F.explode(F.array(*[
-        _tagged(grams(F.col(hc)), i) for i, hc in enumerate(hcols)
-    ])).alias("_gs")).select("*", F.explode("_gs").alias("_g")).drop("_gs") \
-        .select(*eq, *hcols, *payload, F.col("_g.tag").alias("tag"), F.col("_g.gram").alias("gram"))
+    # Exploding grams multiplies rows by about the text length, so both sides
+    # are spread over the shuffle partitions first: a partition sized for the
+    # texts would be far too big for their grams.
+    parts = int(probe.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    longest = reduce(F.greatest, [F.length(F.col(n)) for n in ncols]) if len(ncols) > 1 else F.length(F.col(ncols[0]))
+    q = q.withColumn("_longest", longest)
+    # A probe needs 1-2 character grams only when none of its needles reaches
+    # three characters; the short grams are built only for the equality keys
+    # of such probes, so the index is mostly trigrams.
+    short_keys = q.where((F.col("_longest") > 0) & (F.col("_longest") < GRAM)).select(*eq).distinct() \
+        .withColumn("_k", F.lit(0))
+    h_spread = h.repartition(parts)
+    h_short = h_spread.withColumn("_k", F.lit(0)).join(short_keys, [*eq, "_k"], "left_semi").drop("_k")
+
+    def tagged_grams(df: DataFrame, make) -> DataFrame:
+        return df.select("*", F.explode(F.array(*[
+            _tagged(make(F.col(hc)), i) for i, hc in enumerate(hcols)
+        ])).alias("_gs")).select("*", F.explode("_gs").alias("_g")).drop("_gs") \
+            .select(*eq, *hcols, *payload, F.col("_g.tag").alias("tag"), F.col("_g.gram").alias("gram"))
+
+    h_grams = tagged_grams(h_spread, lambda c: grams(c, GRAM, GRAM)).unionByName(
+        tagged_grams(h_short, lambda c: grams(c, 1, GRAM - 1)))
     freq = h_grams.groupBy(*eq, "tag", "gram").agg(F.count("*").alias("_freq"))
 
-    q_grams = q.select("*", F.flatten(F.array(*[
+    q_grams = q.repartition(parts).select("*", F.flatten(F.array(*[
         _tagged(needle_grams(F.col(nc)), i) for i, nc in enumerate(ncols)
     ])).alias("_gs"))
-    empty = q_grams.where(F.size("_gs") == 0).drop("_gs")
+    # A long probe looks up trigrams only; a short one its short needles.
+    q_grams = q_grams.withColumn("_gs", F.filter("_gs", lambda g: (F.length(g["gram"]) == GRAM)
+                                                 | (F.col("_longest") < GRAM)))
+    empty = q_grams.where(F.size("_gs") == 0).drop("_gs", "_longest")
     chosen = q_grams.where(F.size("_gs") > 0).select(*eq, *ncols, F.explode("_gs").alias("_g")).select(
         *eq, *ncols, F.col("_g.tag").alias("tag"), F.col("_g.gram").alias("gram")
     ).join(freq, [*eq, "tag", "gram"], "left").groupBy(*eq, *ncols).agg(
@@ -109,7 +135,7 @@ def contains_lookup(probe: DataFrame, index: DataFrame, eq_keys: Sequence[str],
     )
     # Empty needles: one aggregate row per equality key (a single row when
     # there is no key), joined on the key; a key with no stored rows drops out.
-    by_key = h.groupBy(*eq).agg(F.count("*").alias("_n"), *[F.min(c).alias(c) for c in payload]) \
+    by_key = h.groupBy(*eq).agg(F.count("*").alias("_n"), *[_agg(kinds[c], c, c) for c in payload]) \
         .where(F.col("_n") > 0).drop("_n").withColumn("_k", F.lit(0))
     empty_hits = empty.withColumn("_k", F.lit(0)).join(by_key, [*eq, "_k"]).drop("_k")
     return finish(hits).unionByName(finish(empty_hits))
