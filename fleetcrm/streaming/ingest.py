@@ -18,37 +18,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcrm.plans.ingest import AS_OF, sweep, write_sweep
+from fleetcrm.session import list_names, path_exists, write_marker
 from fleetcrm.sources.tables import Tables
 from fleetcrm.streaming.jobs import BATCH, run_to_end, stream_table
 
 DONE = "_ACCEPTED"
 
 
-def accepted_before(out: str, batch_id: int, start: str) -> str:
+def accepted_before(spark: SparkSession, out: str, batch_id: int, start: str) -> str:
     """The folder of tables accepted by the newest finished batch before ``batch_id``."""
     root = os.path.join(out, "tables")
     done = []
-    if os.path.isdir(root):
-        for p in os.listdir(root):
-            if p.startswith(f"{BATCH}=") and os.path.exists(os.path.join(root, p, DONE)):
-                n = int(p.split("=", 1)[1])
-                if n < batch_id:
-                    done.append(n)
+    for p in list_names(spark, root):
+        if p.startswith(f"{BATCH}=") and path_exists(spark, os.path.join(root, p, DONE)):
+            n = int(p.split("=", 1)[1])
+            if n < batch_id:
+                done.append(n)
     return os.path.join(root, f"{BATCH}={max(done)}") if done else start
 
 
 def ingest_batch_writer(spark: SparkSession, start: str, out: str,
                         as_of: dt.datetime) -> Callable[[DataFrame, int], None]:
     def write(pages: DataFrame, batch_id: int) -> None:
-        base = Tables(spark, accepted_before(out, batch_id, start))
+        base = Tables(spark, accepted_before(spark, out, batch_id, start))
         target = F.col("cityState")
         targeted = base["leadgen_campaigns"].where(target.isNotNull() & (target != "")).select(
             F.col("id").alias("campaign_id"))
         sweep_pages = pages.join(targeted, "campaign_id", "left_anti")
         dest = os.path.join(out, "tables", f"{BATCH}={batch_id}")
         write_sweep(base, sweep_pages, sweep(base, sweep_pages, as_of), dest, as_of, mode="overwrite")
-        with open(os.path.join(dest, DONE), "w") as marker:
-            marker.write(str(batch_id))
+        write_marker(spark, os.path.join(dest, DONE), str(batch_id))
     return write
 
 

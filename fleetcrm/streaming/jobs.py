@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from fleetcrm.functions.columns import fold
 from fleetcrm.operators import campaigns as cp
 from fleetcrm.sources.schemas import SCHEMAS
+from fleetcrm.session import is_folder, list_names, path_exists
 from fleetcrm.sources.tables import table_path
 
 BATCH = "batch_id"
@@ -31,7 +32,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
     """A table of ``folder`` read as a file stream. A table stored as one file
     is addressed through a one-file glob, which the file source accepts."""
     path = table_path(folder, name)
-    if os.path.isfile(path):
+    if path_exists(spark, path) and not is_folder(spark, path):
         path = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
@@ -54,7 +55,7 @@ def run_to_end(query_df: DataFrame, mode: str, sink: Callable[[DataFrame, int],
 
 def latest_batch(spark: SparkSession, out: str) -> DataFrame:
     """The newest batch of a complete-mode sink, which holds the whole result."""
-    batches = sorted(int(p.split("=", 1)[1]) for p in os.listdir(out) if p.startswith(f"{BATCH}="))
+    batches = sorted(int(p.split("=", 1)[1]) for p in list_names(spark, out) if p.startswith(f"{BATCH}="))
     return spark.read.parquet(os.path.join(out, f"{BATCH}={batches[-1]}"))
 
 
