@@ -46,7 +46,7 @@ def ingest_batch_writer(spark: SparkSession, start: str, out: str,
             F.col("id").alias("campaign_id"))
         sweep_pages = pages.join(targeted, "campaign_id", "left_anti")
         dest = os.path.join(out, "tables", f"{BATCH}={batch_id}")
-        write_sweep(base, sweep_pages, sweep(base, sweep_pages, as_of), dest, as_of, mode="overwrite")
+        write_sweep(base, sweep_pages, sweep(base, sweep_pages, as_of), dest, as_of, mode="overwrite", complete=True)
         write_marker(spark, os.path.join(dest, DONE), str(batch_id))
     return write
 
