@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcrm.functions.columns import full_name
+from fleetcrm.operators.tables import latest_per_key
 
 KEY = ["is_lead", "account_id"]
 
@@ -194,7 +195,8 @@ def last_activity(accounts: DataFrame, histories: list[DataFrame] | None = None,
     order: list[Column] = []
     for i, h in enumerate(histories or []):
         name = f"_h{i}"
-        out = out.join(h.groupBy(*KEY).agg(F.max("ts").alias(name)), KEY, "left")
+        latest = latest_per_key(h.select(*KEY, "ts"), KEY, "ts").withColumnRenamed("ts", name)
+        out = out.join(latest, KEY, "left")
         order.append(F.col(name))
     if tasks is not None:
         t = tasks.groupBy("account_id").agg(F.max("ts").alias("_task")).withColumn("is_lead", F.lit(False))

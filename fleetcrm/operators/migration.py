@@ -311,3 +311,17 @@ def purge_location(tables: dict[str, DataFrame], location: int) -> dict[str, Dat
         if name in tables:
             out[name] = tables[name].where(~F.coalesce(F.col("in_location_id") == location, F.lit(False)))
     return out
+
+
+def copy_children(child: DataFrame, key: str, fk: str, parent_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Copies the rows of ``child`` whose ``fk`` is a copied parent (for
+    example the upsells of copied line items): new ids after the largest
+    ``key`` in old-id order, ``fk`` remapped to the parent copy, ``old_id``
+    (when the table has one) keeping the source id. Returns the copies and
+    the key map."""
+    pm = parent_map.select(F.col("old_id").alias(fk), F.col("new_id").alias("_parent"))
+    picked = child.join(pm, fk)
+    ranked = assign_dense_ids(picked, [key], max_key(child, key), "_new")
+    key_map = materialize(ranked.select(F.col(key).alias("old_id"), F.col("_new").alias("new_id")))
+    replace = {key: F.col("_new"), fk: F.col("_parent"), "old_id": F.col(key)}
+    return ranked.select(*[replace.get(c, F.col(c)).alias(c) for c in child.columns]), key_map

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcrm.operators import migration as mg
+from fleetcrm.operators.tables import slice_rows
 from fleetcrm.session import run_dir
 from fleetcrm.sources.tables import Tables, read_snapshot, write_snapshot
 
@@ -331,7 +332,7 @@ def slice_addresses(spark: SparkSession, folder: str, offset: int = 3000, n: int
     keeps only the first offset + n rows per task before the final merge."""
     a = Tables(spark, folder).cols("service_addresses", "in_customer_address_id", "in_customer_id",
                                    "in_location_id", "st_service_street1")
-    return a.orderBy("in_customer_address_id").offset(offset).limit(n)
+    return slice_rows(a, ["in_customer_address_id"], offset, n)
 
 
 def reset_lineage(spark: SparkSession, folder: str) -> DataFrame:
