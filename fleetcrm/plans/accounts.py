@@ -139,6 +139,10 @@ def union_accounts(spark: SparkSession, folder: str, status: str = "lead") -> Da
     )
 
 
+LAST_ACTIVITY_SQL = f"""WITH {ACCOUNTS_CTE}
+SELECT is_lead, account_id, coalesce(dt_modified, dt_created) AS last_activity FROM accounts"""
+
+
 def last_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per account, the last time it was touched. Without history or task
     tables in the folder the priority falls through to modified, then created."""

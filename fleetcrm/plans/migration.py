@@ -335,6 +335,12 @@ def slice_addresses(spark: SparkSession, folder: str, offset: int = 3000, n: int
     return slice_rows(a, ["in_customer_address_id"], offset, n)
 
 
+RESET_LINEAGE_SQL = """SELECT 'customer_accounts' AS table_name, count(*) AS rows, count(old_id) AS cleared
+FROM customer_accounts
+UNION ALL SELECT 'service_addresses', count(*), count(old_id) FROM service_addresses
+UNION ALL SELECT 'customer_contacts', count(*), count(old_id) FROM customer_contacts"""
+
+
 def reset_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Clears the lineage column of every copyable table, writes the new
     tables, and reports per table how many rows carried lineage before."""

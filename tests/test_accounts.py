@@ -15,6 +15,7 @@ CASES = [
     (plans.normalize_websites, plans.NORMALIZE_WEBSITES_SQL),
     (plans.branch_account_summary, plans.BRANCH_ACCOUNT_SUMMARY_SQL),
     (plans.owner_workload, plans.OWNER_WORKLOAD_SQL),
+    (plans.last_activity, plans.LAST_ACTIVITY_SQL),
 ]
 
 

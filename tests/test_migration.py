@@ -17,6 +17,7 @@ CASES = [
     (plans.move_prospects_and_leads, plans.MOVE_PROSPECTS_AND_LEADS_SQL),
     (plans.migrate_location, plans.MIGRATE_LOCATION_SQL),
     (plans.location_footprint, plans.LOCATION_FOOTPRINT_SQL),
+    (plans.reset_lineage, plans.RESET_LINEAGE_SQL),
 ]
 
 
