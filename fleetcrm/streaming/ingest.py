@@ -1,10 +1,11 @@
 """Sweep ingestion as a stream: each micro-batch of landed runs is ingested
 against everything accepted by earlier batches.
 
-The accepted tables live in ``tables/batch_id=N`` folders, one complete set
-per batch, with a marker written last. Batch N reads the newest marked set
-before N (or the starting folder), so a batch replayed after a failure sees
-exactly what it saw the first time and overwrites its own folder. Runs must
+Each batch writes the tables it changes into ``tables/batch_id=N``, with a
+marker written last. Batch N reads every table from the newest marked batch
+before N that wrote it (or from the starting folder), so a batch replayed
+after a failure sees exactly what it saw the first time and overwrites its
+own folder. Runs must
 land whole (one file per run) so that a run's pages arrive together.
 """
 
@@ -19,14 +20,36 @@ from pyspark.sql import functions as F
 
 from fleetcrm.plans.ingest import AS_OF, sweep, write_sweep
 from fleetcrm.session import list_names, path_exists, write_marker
-from fleetcrm.sources.tables import Tables
+from fleetcrm.sources.tables import Tables, read_table, table_path
 from fleetcrm.streaming.jobs import BATCH, run_to_end, stream_table
 
 DONE = "_ACCEPTED"
 
 
-def accepted_before(spark: SparkSession, out: str, batch_id: int, start: str) -> str:
-    """The folder of tables accepted by the newest finished batch before ``batch_id``."""
+class AcceptedTables(Tables):
+    """The tables as accepted before a batch: each table is read from the
+    newest finished batch that wrote it, else from the starting folder, so
+    tables a batch does not change are never copied."""
+
+    def __init__(self, spark: SparkSession, folders: list[str], start: str):
+        super().__init__(spark, start)
+        self.folders = folders
+
+    def _folder_of(self, name: str) -> str:
+        for folder in self.folders:
+            if path_exists(self.spark, table_path(folder, name)):
+                return folder
+        return self.folder
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return read_table(self.spark, self._folder_of(name), name)
+
+    def cols(self, name: str, *columns: str) -> DataFrame:
+        return read_table(self.spark, self._folder_of(name), name, columns)
+
+
+def accepted_before(spark: SparkSession, out: str, batch_id: int, start: str) -> AcceptedTables:
+    """Tables accepted by the finished batches before ``batch_id``."""
     root = os.path.join(out, "tables")
     done = []
     for p in list_names(spark, root):
@@ -34,19 +57,20 @@ def accepted_before(spark: SparkSession, out: str, batch_id: int, start: str) ->
             n = int(p.split("=", 1)[1])
             if n < batch_id:
                 done.append(n)
-    return os.path.join(root, f"{BATCH}={max(done)}") if done else start
+    folders = [os.path.join(root, f"{BATCH}={n}") for n in sorted(done, reverse=True)]
+    return AcceptedTables(spark, folders, start)
 
 
 def ingest_batch_writer(spark: SparkSession, start: str, out: str,
                         as_of: dt.datetime) -> Callable[[DataFrame, int], None]:
     def write(pages: DataFrame, batch_id: int) -> None:
-        base = Tables(spark, accepted_before(spark, out, batch_id, start))
+        base = accepted_before(spark, out, batch_id, start)
         target = F.col("cityState")
         targeted = base["leadgen_campaigns"].where(target.isNotNull() & (target != "")).select(
             F.col("id").alias("campaign_id"))
         sweep_pages = pages.join(targeted, "campaign_id", "left_anti")
         dest = os.path.join(out, "tables", f"{BATCH}={batch_id}")
-        write_sweep(base, sweep_pages, sweep(base, sweep_pages, as_of), dest, as_of, mode="overwrite", complete=True)
+        write_sweep(base, sweep_pages, sweep(base, sweep_pages, as_of), dest, as_of, mode="overwrite")
         write_marker(spark, os.path.join(dest, DONE), str(batch_id))
     return write
 
