@@ -57,5 +57,6 @@ def max_key(df: DataFrame, key: str) -> Column:
 def remap(df: DataFrame, column: str, key_map: DataFrame, old: str = "old_id", new: str = "new_id") -> DataFrame:
     """Replaces ``column`` by its new key from a unique ``(old, new)`` map;
     a key with no entry becomes NULL."""
-    m = key_map.select(F.col(old).alias("_old"), F.col(new).alias("_new"))
-    return df.join(m, df[column] == m["_old"], "left").withColumn(column, F.col("_new")).drop("_old", "_new")
+    m = key_map.select(F.col(old).alias("_remap_old"), F.col(new).alias("_remap_new"))
+    return df.join(m, df[column] == m["_remap_old"], "left").withColumn(column, F.col("_remap_new")) \
+        .drop("_remap_old", "_remap_new")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcrm.operators.keys import assign_dense_ids, max_key
+from fleetcrm.operators.keys import assign_dense_ids, max_key, remap
 from fleetcrm.session import shared_dir
 
 
@@ -237,8 +237,8 @@ def copy_fleet(trucks: DataFrame, routes: DataFrame, old: int, new: Column | int
     truck_map = materialize(t.select(F.col("in_truck_id").alias("old_id"), F.col("_new").alias("new_id")))
     r = assign_dense_ids(routes.where(F.col("in_location_id") == old), ["in_route_id"],
                          max_key(routes, "in_route_id"), "_new")
-    r = r.join(truck_map.select(F.col("old_id").alias("in_truck_id"), F.col("new_id").alias("_truck")),
-               "in_truck_id", "left")
+    r = r.withColumn("_truck", F.col("in_truck_id"))
+    r = remap(r, "_truck", truck_map)
     route_map = materialize(r.select(F.col("in_route_id").alias("old_id"), F.col("_new").alias("new_id")))
     new_trucks = t.select(*[F.col("_new").alias(c) if c == "in_truck_id" else
                             F.col("in_truck_id").alias(c) if c == "old_id" else
@@ -260,9 +260,8 @@ def copy_schedules(schedules: DataFrame, address_map: DataFrame, route_map: Data
                                                  F.col("new_id").alias("_address"))
     picked = schedules.join(pub, "service_address_id")
     ranked = assign_dense_ids(picked, ["id"], max_key(schedules, "id"), "_new")
-    routed = ranked.join(route_map.select(F.col("old_id").alias("route_id"), F.col("new_id").alias("_route")),
-                         "route_id", "left")
-    replace = {"id": F.col("_new"), "service_address_id": F.col("_address"), "route_id": F.col("_route")}
+    routed = remap(ranked, "route_id", route_map)
+    replace = {"id": F.col("_new"), "service_address_id": F.col("_address")}
     return routed.select(*[replace.get(c, F.col(c)).alias(c) for c in schedules.columns])
 
 

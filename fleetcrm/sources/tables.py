@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcrm.session import run_dir
 from fleetcrm.sources.schemas import SCHEMAS
 
 
@@ -50,10 +49,6 @@ def write_snapshot(df: DataFrame, folder: str, name: str, mode: str = "errorifex
     return path
 
 
-def new_snapshot_folder(spark: SparkSession, job: str) -> str:
-    return run_dir(spark, job)
-
-
 def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)) if name in SCHEMAS else \
         spark.read.parquet(table_path(folder, name))
