@@ -124,6 +124,6 @@ def lead_branch(location_id: str | Column) -> Column:
 
 
 def blank_to(c: str | Column, value: str = "") -> Column:
-    """``value`` when the text is NULL, '' or '0' (PHP falsy strings), else the text."""
+    """``value`` when the text is NULL, '' or '0' (values a lead form treats as empty), else the text."""
     x = col(c)
     return F.when(x.isNull() | (x == "") | (x == "0"), F.lit(value)).otherwise(x)
