@@ -140,3 +140,16 @@ def mix_by_weight(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most
     targets = _stored(word_targets(ordered, F.col("_w"), most).drop("_w"), "targets")
     named = targets.select(F.col("source").alias("_source"), "source_size", "target")
     return mix(sized, targets, most=most).join(named, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+
+
+def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The documents of the mix, each as often as it is taken, with their own columns.
+
+    Only keys, sources and sizes go through the balancing. Rows that share all three are taken equally often.
+    """
+    named = docs.withColumn("_size", count_words(F.col(text)))
+    slim = _stored(named.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), F.col("_size").alias("size")), "word_counts")
+    taken = mix_by_weight(slim).groupBy("doc_id", "source", "size").agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    taken = taken.select(F.col("doc_id").alias("_key"), F.col("source").alias("_source"), F.col("size").alias("_taken_size"), "_copies")
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col(source).eqNullSafe(F.col("_source")) & (F.col("_size") == F.col("_taken_size"))
+    return named.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)

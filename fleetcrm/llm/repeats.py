@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -218,3 +218,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier text of 100 bytes or more, and a digest of the rest."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def as_text(kept: Column) -> Column:
+    """Kept bytes as a string, without the remains of characters that a cut has split."""
+    return F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("�"), F.lit(""))
