@@ -57,7 +57,10 @@ class Bands:
             edges.append(max(edges[-1] + 1, edges[-1] * 5 // 4))
         self.edges = np.array(edges)
         self.differ = (self.edges[1:] - 1) * (below - above) // above
-        self.blocks = self.differ + 1 + np.where(self.differ > 3, 2 + self.differ // 16, 0)
+        # With six elements or more in a block, light blocks are rare enough to be spared; with fewer, only empty ones are.
+        full = above >= 6 * (below - above)
+        self.light = LIGHT if full else 1
+        self.blocks = self.differ + 1 + np.where(self.differ > 3, 2 + self.differ // (16 if full else 10), 0)
 
     def keys(self, elements: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Parity keys of all blocks, and the set each belongs to."""
@@ -81,7 +84,7 @@ class Bands:
                 parity[filled] = np.bitwise_xor.reduceat(mix(x[order]), (np.cumsum(count) - count)[filled])
             row = np.repeat(np.arange(len(rows)), blocks)
             label = (band[row].astype(np.uint64) << np.uint64(40)) + (np.arange(len(row)) - base[row]).astype(np.uint64)
-            light = count < LIGHT
+            light = count < self.light
             # So many blocks hold no difference; if all of them may be light, the light ones count too.
             short = np.bincount(row, light, len(rows)) >= blocks - self.differ[band]
             use = ~light | short[row]
