@@ -31,7 +31,7 @@ _CHARACTERS = {b: FIRST_CHARACTER + b for b in range(256)}
 _LONGER_SPACE = re.compile(r" \s|\s ").search
 
 #: How many encoded words a worker remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 def read_ranks(path: str) -> list[bytes]:
