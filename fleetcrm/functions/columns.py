@@ -3,6 +3,7 @@ so they run inside whole-stage code generation with no Python per row."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column
@@ -127,3 +128,8 @@ def blank_to(c: str | Column, value: str = "") -> Column:
     """``value`` when the text is NULL, '' or '0' (values a lead form treats as empty), else the text."""
     x = col(c)
     return F.when(x.isNull() | (x == "") | (x == "0"), F.lit(value)).otherwise(x)
+
+
+def wall_time(moment: dt.datetime) -> Column:
+    """A timestamp without zone. Written as text, so that it doesn't shift with the time zone of the machine that plans the job."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcrm.functions.columns import (
-    DEFAULT_KEYWORDS, DEFAULT_MILES, fold, lead_branch, list_with_pos, metres,
+    DEFAULT_KEYWORDS, DEFAULT_MILES, fold, lead_branch, list_with_pos, metres, wall_time,
 )
 from fleetcrm.sources.place_pages import counted_pages
 
@@ -52,8 +52,8 @@ def next_month(d: dt.date) -> dt.date:
 def in_months(ts: Column, first: dt.date, last: dt.date) -> Column:
     """``ts`` within the calendar months ``first`` to ``last``, written as a
     plain range so the Parquet scan can skip row groups."""
-    return (ts >= F.lit(dt.datetime.combine(month_start(first), dt.time()))) & (
-        ts < F.lit(dt.datetime.combine(next_month(last), dt.time()))
+    return (ts >= wall_time(dt.datetime.combine(month_start(first), dt.time()))) & (
+        ts < wall_time(dt.datetime.combine(next_month(last), dt.time()))
     )
 
 
@@ -148,12 +148,15 @@ def expand_campaigns(campaigns: DataFrame, branches: DataFrame, default_keywords
     )
 
 
-def search_ledger(usage: DataFrame) -> DataFrame:
-    """Searches already run: distinct folded (location, keyword) and miles of
-    the lead-generation app's usage rows."""
-    return usage.where(F.col("app") == LEADGEN_APP).select(
-        fold("location").alias("_loc"), fold("keyword").alias("_kw"), F.col("miles").alias("_miles")
-    ).distinct()
+def search_ledger(usage: DataFrame, recorded: DataFrame | None = None) -> DataFrame:
+    """Searches already run or chosen: distinct folded (location, keyword) and
+    miles of the lead-generation app's usage rows, and of searches that were
+    recorded before their fetch."""
+    done = usage.where(F.col("app") == LEADGEN_APP).select("location", "keyword", "miles")
+    if recorded is not None:
+        done = done.unionByName(recorded.select("location", "keyword", "miles"))
+    return done.select(fold("location").alias("_loc"), fold("keyword").alias("_kw"), F.col("miles").alias("_miles")) \
+        .distinct()
 
 
 def pending_searches(expanded: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -218,22 +221,23 @@ def apply_campaign_changes(campaigns: DataFrame, changes: DataFrame) -> DataFram
     list columns ``assign_to``, ``location``, ``keywords`` as arrays, the
     scalar settings, and ``run_date`` / ``run_clock`` text.
 
-    Deletes and edits replace the stored row (the last change per id wins);
-    adds get the next ids after the largest stored id, in feed order, with
-    ``active = 1``. Lists are stored comma-joined (keywords URL-encoded) and
-    the run date and time merge into one timestamp.
+    The last edit per id replaces the stored row. A deleted campaign stays
+    deleted whatever edits follow, and edits of unknown ids have no effect.
+    Adds get the next ids after the largest stored id, in feed order, with
+    ``active = 1``. Lists are stored comma-joined as they are and the run
+    date and time merge into one timestamp.
     """
     from fleetcrm.operators.keys import assign_dense_ids
 
     changed = changes.where(F.col("op").isin("edit", "delete")).groupBy("id").agg(
-        F.max_by(F.struct(*[c for c in changes.columns if c != "id"]), "seq").alias("_c")
+        F.max_by(F.struct(*[c for c in changes.columns if c != "id"]), F.struct(F.col("op") == "delete", "seq")).alias("_c")
     ).select("id", "_c.*")
     kept = campaigns.join(changed.select("id"), "id", "left_anti")
     adds = changes.where(F.col("op") == "add").drop("id")
     start = campaigns.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     adds = assign_dense_ids(adds, ["seq"], start, "id").withColumn("active", F.lit(1)) \
         .withColumn("leads_count", F.lit(None).cast("bigint"))
-    edits = changed.where(F.col("op") == "edit").join(campaigns.select("id", "leads_count"), "id", "left")
+    edits = changed.where(F.col("op") == "edit").join(campaigns.select("id", "leads_count"), "id")
 
     def stored(df: DataFrame) -> DataFrame:
         run_time = F.try_to_timestamp(F.concat_ws(" ", "run_date", "run_clock"), F.lit("yyyy-MM-dd HH:mm"))
@@ -241,7 +245,7 @@ def apply_campaign_changes(campaigns: DataFrame, changes: DataFrame) -> DataFram
             F.col("id").cast("bigint").alias("id"),
             F.array_join("assign_to", ",").alias("assign_to"),
             F.array_join("location", ",").alias("location"),
-            F.array_join(F.transform("keywords", lambda k: F.url_encode(k)), ",").alias("keywords"),
+            F.array_join("keywords", ",").alias("keywords"),
             "cityState", "miles", "hours", "min", F.col("active").cast("int").alias("active"),
             "lead_amount", "leads_count",
             run_time.cast("timestamp_ntz").alias("run_time"),

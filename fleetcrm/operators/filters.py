@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcrm.functions.columns import TRAINING_BRANCH, icontains
+from fleetcrm.functions.columns import TRAINING_BRANCH, icontains, wall_time
 from fleetcrm.operators.accounts import KEY, address_branches
 
 DEAD_LEAD_STATUS = "state:lead(dead)"
@@ -92,10 +92,10 @@ def date_window(x: Column, start: dt.date | None, end: dt.date | None, is_timest
     being pushed into the scan."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (x >= (F.lit(dt.datetime.combine(start, dt.time())) if is_timestamp else F.lit(start)))
+        cond = cond & (x >= (wall_time(dt.datetime.combine(start, dt.time())) if is_timestamp else F.lit(start)))
     if end is not None:
         nxt = end + dt.timedelta(days=1)
-        cond = cond & (x <= (F.lit(dt.datetime.combine(nxt, dt.time())) if is_timestamp else F.lit(nxt)))
+        cond = cond & (x <= (wall_time(dt.datetime.combine(nxt, dt.time())) if is_timestamp else F.lit(nxt)))
     return cond
 
 

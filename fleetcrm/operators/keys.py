@@ -56,7 +56,9 @@ def max_key(df: DataFrame, key: str) -> Column:
 
 def remap(df: DataFrame, column: str, key_map: DataFrame, old: str = "old_id", new: str = "new_id") -> DataFrame:
     """Replaces ``column`` by its new key from a unique ``(old, new)`` map;
-    a key with no entry becomes NULL."""
-    m = key_map.select(F.col(old).alias("_remap_old"), F.col(new).alias("_remap_new"))
+    a key with no entry becomes NULL, and one with two entries is an error."""
+    twice = F.raise_error(F.concat(F.lit("two new keys for "), F.col(old).cast("string"))).cast("bigint")
+    m = key_map.groupBy(F.col(old).alias("_remap_old")).agg(F.min(new).alias("_remap_new"), F.count("*").alias("_n"), F.first(old).alias(old)) \
+        .select("_remap_old", F.when(F.col("_n") > 1, twice).otherwise(F.col("_remap_new")).alias("_remap_new"))
     return df.join(m, df[column] == m["_remap_old"], "left").withColumn(column, F.col("_remap_new")) \
         .drop("_remap_old", "_remap_new")

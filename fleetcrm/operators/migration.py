@@ -276,23 +276,25 @@ def copy_records(records: DataFrame, key: str, customer_col: str, customer_map:
 
 
 def purge_location(tables: dict[str, DataFrame], location: int) -> dict[str, DataFrame]:
-    """Cascade delete of a branch: its service addresses, the contacts tied
-    to them, every line of a quote with a site there, and (when present) the
-    links, visits, trucks, routes, tasks, histories and documents that hang
-    off them. Histories and documents follow the customer's home branch;
+    """Cascade delete of a branch: its service addresses and contacts, every
+    line of a quote with a site at one of these addresses, and (when present)
+    the links and visits of the addresses, the branch's trucks, routes and
+    tasks, and its customers' histories and documents. Histories and documents follow the customer's home branch;
     those customers are kept but deactivated. Returns the new tables."""
     customers = tables["customer_accounts"]
     addresses = tables["service_addresses"]
     home_here = customers.where(F.col("in_location_id") == location).select("in_customer_id")
     gone_addr = addresses.where(F.col("in_location_id") == location).select("in_customer_address_id")
     lines = tables["quote_line_items"]
-    gone_quotes = lines.where(F.col("location_id") == location).select("quote_id").distinct()
+    gone_quotes = lines.join(
+        gone_addr, lines["service_address_id"] == gone_addr["in_customer_address_id"], "left_semi").select("quote_id").distinct()
     out = {
         "customer_accounts": customers.join(home_here.withColumn("_home", F.lit(True)), "in_customer_id", "left")
         .withColumn("flg_is_active", F.when(F.col("_home"), F.lit(1)).otherwise(F.col("flg_is_active")))
         .select(*customers.columns),
         "service_addresses": addresses.join(gone_addr, "in_customer_address_id", "left_anti"),
-        "customer_contacts": tables["customer_contacts"].join(gone_addr, "in_customer_address_id", "left_anti"),
+        "customer_contacts": tables["customer_contacts"].where(
+            ~F.coalesce(F.col("in_location_id") == location, F.lit(False))),
         "quote_line_items": lines.join(gone_quotes, "quote_id", "left_anti"),
     }
     optional = {
@@ -300,13 +302,12 @@ def purge_location(tables: dict[str, DataFrame], location: int) -> dict[str, Dat
         "schedules": ("service_address_id", gone_addr.select(F.col("in_customer_address_id").alias("service_address_id"))),
         "customer_histories": ("in_customer_id", home_here),
         "customer_documents": ("customer_id", home_here.select(F.col("in_customer_id").alias("customer_id"))),
-        "tasks": ("in_customer_id", home_here),
     }
     for name, (col, gone) in optional.items():
         if name in tables:
             gone_keys = gone.select(F.col(gone.columns[0]).alias(col))
             out[name] = tables[name].join(gone_keys, col, "left_anti")
-    for name in ("trucks", "routes"):
+    for name in ("trucks", "routes", "tasks"):
         if name in tables:
             out[name] = tables[name].where(~F.coalesce(F.col("in_location_id") == location, F.lit(False)))
     return out

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetcrm.functions.columns import wall_time
 from fleetcrm.operators.keys import assign_dense_ids, max_key
 
 INVOICE_PREFIX = "FC"
@@ -121,7 +122,8 @@ def post_payments(requests: DataFrame, responses: DataFrame, invoices: DataFrame
     """Joins allocations to their gateway outcomes and invoices. Approved
     charges become ledger rows with new ids after the ledger's largest (in
     request and position order); declines are returned, and one decline does
-    not stop the other charges of a request.
+    not stop the other charges of a request. A charge for an unknown invoice or
+    for another customer's is not posted; it stays among the attempts.
 
     Returns ``attempts`` (every allocation with its outcome), ``payments``
     (new ledger rows), ``ledger`` (old plus new) and ``declines``.
@@ -131,8 +133,9 @@ def post_payments(requests: DataFrame, responses: DataFrame, invoices: DataFrame
     attempts = classify_payments(alloc.join(outcome, ["request_id", "invoice_id"], "left"))
     req = requests.select("request_id", "ccname", "email", "card_last4", "ccmonth", "ccyear")
     inv = invoices.select("invoice_id", F.col("customer_id").alias("_invoice_customer"))
-    ok = attempts.where("approved").join(req, "request_id").join(inv, "invoice_id", "left") \
-        .withColumn("trans_date", F.lit(as_of).cast("timestamp_ntz"))
+    ok = attempts.where("approved").join(req, "request_id").join(inv, "invoice_id") \
+        .where(F.col("_invoice_customer").eqNullSafe(F.col("customer_id"))) \
+        .withColumn("trans_date", wall_time(as_of))
     ok = assign_dense_ids(ok, ["request_id", "pos"], max_key(ledger, "payment_id"), "payment_id")
     payments = ok.select(
         "payment_id", "request_id", "pos", "invoice_id", "customer_id",
@@ -165,8 +168,8 @@ def payment_report(ledger: DataFrame, day: dt.date) -> DataFrame:
     """The daily card payment report: authorization time, amount,
     description and company of the day's payments; no totals."""
     start = dt.datetime.combine(day, dt.time())
-    return ledger.where((F.col("trans_date") >= F.lit(start))
-                        & (F.col("trans_date") < F.lit(start + dt.timedelta(days=1)))).select(
+    return ledger.where((F.col("trans_date") >= wall_time(start))
+                        & (F.col("trans_date") < wall_time(start + dt.timedelta(days=1)))).select(
         F.date_format("trans_date", REPORT_TIME).alias("AUTHORIZATION_DATE"),
         F.col("amount").alias("TRANSACTION_AMOUNT"),
         F.col("description").alias("DESCRIPTION"),
@@ -176,8 +179,8 @@ def payment_report(ledger: DataFrame, day: dt.date) -> DataFrame:
 
 def write_payment_report(report: DataFrame, folder: str, day: dt.date) -> str:
     """Writes the report as CSV with a header, in a folder named for its day
-    (``M-d-yy``); the tasks write their parts in parallel."""
+    (``M-d-yy``); a second run of a day replaces that day only."""
     label = f"{day.month}-{day.day}-{day.strftime('%y')}"
     report.withColumn("report_date", F.lit(label)).write.partitionBy("report_date") \
-        .option("header", True).mode("append").csv(folder)
+        .option("header", True).mode("overwrite").option("partitionOverwriteMode", "dynamic").csv(folder)
     return f"{folder}/report_date={label}"

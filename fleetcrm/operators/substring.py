@@ -87,7 +87,8 @@ def contains_lookup(probe: DataFrame, index: DataFrame, eq_keys: Sequence[str],
     h = index.select(*eq, *[F.lower(F.col(s)).alias(hc) for (_, s), hc in zip(needles, hcols)], *payload)
     h = h.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in hcols + eq]))
     pre = [_agg(kinds[c], c, c) for c in payload] or [F.count("*").alias("_rows")]
-    h = h.groupBy(*eq, *hcols).agg(*pre)
+    # Grams carry a text's number only; the text itself is joined back for the final test.
+    h = h.groupBy(*eq, *hcols).agg(*pre).withColumn("_id", F.xxhash64(*eq, *hcols))
 
     def finish(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy(*eq, *ncols).agg(*[_agg(kind, c, name) for name, (kind, c) in aggs.items()])
@@ -101,41 +102,45 @@ def contains_lookup(probe: DataFrame, index: DataFrame, eq_keys: Sequence[str],
     # A probe needs 1-2 character grams only when none of its needles reaches
     # three characters; the short grams are built only for the equality keys
     # of such probes, so the index is mostly trigrams.
-    short_keys = q.where((F.col("_longest") > 0) & (F.col("_longest") < GRAM)).select(*eq).distinct() \
-        .withColumn("_k", F.lit(0))
+    short = q.where((F.col("_longest") > 0) & (F.col("_longest") < GRAM))
     h_spread = h.repartition(parts)
-    h_short = h_spread.withColumn("_k", F.lit(0)).join(short_keys, [*eq, "_k"], "left_semi").drop("_k")
+    h_short = h_spread.join(short.select(*eq).distinct(), eq, "left_semi") if eq else h_spread.where(short.agg(F.count("*") > 0).scalar())
 
     def tagged_grams(df: DataFrame, make) -> DataFrame:
         return df.select("*", F.explode(F.array(*[
             _tagged(make(F.col(hc)), i) for i, hc in enumerate(hcols)
         ])).alias("_gs")).select("*", F.explode("_gs").alias("_g")).drop("_gs") \
-            .select(*eq, *hcols, *payload, F.col("_g.tag").alias("tag"), F.col("_g.gram").alias("gram"))
+            .select(*eq, "_id", F.col("_g.tag").alias("tag"), F.col("_g.gram").alias("gram"))
 
     h_grams = tagged_grams(h_spread, lambda c: grams(c, GRAM, GRAM)).unionByName(
         tagged_grams(h_short, lambda c: grams(c, 1, GRAM - 1)))
-    freq = h_grams.groupBy(*eq, "tag", "gram").agg(F.count("*").alias("_freq"))
-
     q_grams = q.repartition(parts).select("*", F.flatten(F.array(*[
         _tagged(needle_grams(F.col(nc)), i) for i, nc in enumerate(ncols)
     ])).alias("_gs"))
     # A long probe looks up trigrams only; a short one its short needles.
     q_grams = q_grams.withColumn("_gs", F.filter("_gs", lambda g: (F.length(g["gram"]) == GRAM)
                                                  | (F.col("_longest") < GRAM)))
+    needle_rows = q_grams.where(F.size("_gs") > 0).select(*eq, *ncols, F.explode("_gs").alias("_g")).select(
+        *eq, *ncols, F.col("_g.tag").alias("tag"), F.col("_g.gram").alias("gram"))
+    wanted = needle_rows.select(*eq, "tag", "gram").distinct()
+    h_grams = h_grams.join(wanted, [*eq, "tag", "gram"], "left_semi")
+    freq = h_grams.groupBy(*eq, "tag", "gram").agg(F.count("*").alias("_freq"))
+
     empty = q_grams.where(F.size("_gs") == 0).drop("_gs", "_longest")
-    chosen = q_grams.where(F.size("_gs") > 0).select(*eq, *ncols, F.explode("_gs").alias("_g")).select(
-        *eq, *ncols, F.col("_g.tag").alias("tag"), F.col("_g.gram").alias("gram")
-    ).join(freq, [*eq, "tag", "gram"], "left").groupBy(*eq, *ncols).agg(
+    chosen = needle_rows.join(freq, [*eq, "tag", "gram"], "left").groupBy(*eq, *ncols).agg(
         F.min(F.struct(F.coalesce("_freq", F.lit(0)).alias("f"), "tag", "gram")).alias("_best")
     ).where(F.col("_best.f") > 0).select(*eq, *ncols, F.col("_best.tag").alias("tag"),
                                          F.col("_best.gram").alias("gram"))
 
-    hits = chosen.join(h_grams, [*eq, "tag", "gram"]).where(
+    hits = chosen.join(h_grams, [*eq, "tag", "gram"]).drop("tag", "gram").join(h, [*eq, "_id"]).where(
         reduce(lambda a, b: a & b, [F.col(hc).contains(F.col(nc)) for nc, hc in zip(ncols, hcols)])
     )
     # Empty needles: one aggregate row per equality key (a single row when
     # there is no key), joined on the key; a key with no stored rows drops out.
     by_key = h.groupBy(*eq).agg(F.count("*").alias("_n"), *[_agg(kinds[c], c, c) for c in payload]) \
-        .where(F.col("_n") > 0).drop("_n").withColumn("_k", F.lit(0))
-    empty_hits = empty.withColumn("_k", F.lit(0)).join(by_key, [*eq, "_k"]).drop("_k")
+        .where(F.col("_n") > 0).drop("_n")
+    if eq:
+        empty_hits = empty.join(by_key, eq)
+    else:
+        empty_hits = empty.where(h.agg(F.count("*") > 0).scalar()).select("*", *[by_key.select(c).scalar().alias(c) for c in payload])
     return finish(hits).unionByName(finish(empty_hits))

@@ -13,8 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcrm.functions.columns import wall_time
 from fleetcrm.operators import campaigns as cp
-from fleetcrm.session import run_dir
+from fleetcrm.session import path_exists, run_dir
 from fleetcrm.sources import place_pages as pp
 from fleetcrm.sources.tables import Tables, read_snapshot, write_snapshot
 
@@ -158,20 +159,22 @@ SELECT campaign_id, kw_pos, keyword, loc_pos, location_id, search_location, mile
 FROM ranked WHERE rn = 1"""
 
 
-def next_search(spark: SparkSession, folder: str) -> DataFrame:
-    """The one search each active campaign runs next, recorded in a new
-    search ledger before anything is fetched."""
+def next_search(spark: SparkSession, folder: str, ledger: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
+    """The one search each active campaign runs next, recorded in a search
+    ledger before anything is fetched. With ``ledger``, a folder that keeps the
+    records between runs, searches recorded there are not chosen again."""
     t = Tables(spark, folder)
     campaigns = t["leadgen_campaigns"]
-    pending = cp.pending_searches(cp.expand_campaigns(campaigns, t["branches"]), cp.search_ledger(t["api_usage_log"]))
+    recorded = spark.read.parquet(ledger) if ledger and path_exists(spark, ledger) else None
+    pending = cp.pending_searches(cp.expand_campaigns(campaigns, t["branches"]), cp.search_ledger(t["api_usage_log"], recorded))
     chosen = cp.next_search(pending, campaigns)
     out = run_dir(spark, "next_search")
     path = os.path.join(out, "next_search.parquet")
     chosen.write.parquet(path)
     picked = spark.read.parquet(path)
     picked.select(F.col("search_location").alias("location"), "keyword", "miles",
-                  F.current_timestamp().cast("timestamp_ntz").alias("recorded_at")) \
-        .write.parquet(os.path.join(out, "search_ledger.parquet"))
+                  (wall_time(as_of) if as_of else F.current_timestamp().cast("timestamp_ntz")).alias("recorded_at")) \
+        .write.mode("append").parquet(ledger or os.path.join(out, "search_ledger.parquet"))
     return picked
 
 
