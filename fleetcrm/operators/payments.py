@@ -44,8 +44,12 @@ def explode_allocations(requests: DataFrame) -> DataFrame:
 def form_value(body: Column, key: str) -> Column:
     """The last value of ``key`` in a form-encoded body, URL-decoded (a stray
     escape keeps the raw text); NULL when the key is absent."""
+    def name(p: Column) -> Column:
+        raw = F.substring_index(p, "=", 1)
+        return F.coalesce(F.try_url_decode(raw), raw)
+
     pairs = F.transform(F.split(body, "&"), lambda p: F.struct(
-        F.substring_index(p, "=", 1).alias("k"),
+        name(p).alias("k"),
         F.when(F.instr(p, "=") > 0, p.substr(F.instr(p, "=") + 1, F.length(p))).alias("v")))
     hit = F.try_element_at(F.filter(pairs, lambda s: s["k"] == key), F.lit(-1))["v"]
     return F.coalesce(F.try_url_decode(hit), hit)

@@ -100,6 +100,35 @@ API_USAGE_LOG = _struct(
     ("dt_acquired", TS),
 )
 
+INVOICES = _struct(
+    ("invoice_id", L), ("customer_id", L), ("location_id", L), ("term_title", S), ("net_days", I), ("invoice_date", D),
+    ("due_date", D), ("amount", MONEY), ("is_approved", I),
+    ("unit_types", T.ArrayType(_struct(("id", L), ("title", S)))), ("billing_email", S),
+)
+
+# Payment requests, gateway answers and ledger postings; columns that a kind doesn't have are NULL.
+PAYMENT_LOG = _struct(
+    ("entry_id", L), ("kind", S), ("invoice_id", L), ("amount", MONEY), ("request_id", L), ("customer_id", L),
+    ("logged_at", TS), ("card_name", S), ("card_last4", S), ("card_year", I), ("card_month", I), ("email", S),
+    ("body", S), ("trans_id", S),
+)
+
+# Trucks, routes, visits, contact links and line-item upsells.
+FIELD_OPERATIONS = _struct(
+    ("id", L), ("kind", S), ("in_location_id", L), ("truck_id", L), ("st_title", S), ("flg_is_active", I),
+    ("flg_is_delete", I), ("dt_created", TS), ("service_address_id", L), ("route_id", L), ("service_interval", I),
+    ("weekdays", S), ("start_date", D), ("end_date", D), ("is_skipped", I), ("skipped_schedule_id", L),
+    ("in_customer_contact_id", L), ("st_role", S), ("quote_service_address_line_item_id", L), ("service_id", L),
+    ("adjusted_price", MONEY),
+)
+
+# Notes, changes, documents, tasks, lead notes and answers to exported records.
+ACCOUNT_ACTIVITY = _struct(
+    ("activity_id", L), ("kind", S), ("in_customer_id", L), ("st_text", S), ("dt_created", TS), ("in_user_id", L),
+    ("st_type", S), ("lead_id", L), ("st_location", S), ("dt_due_date", D), ("flg_status", I), ("flg_is_delete", I),
+    ("dt_modified", TS), ("quote_id", L),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "branches": BRANCHES,
     "staff": STAFF,
@@ -113,4 +142,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "lead_contacts": LEAD_CONTACTS,
     "place_pages": PLACE_PAGES,
     "api_usage_log": API_USAGE_LOG,
+    "invoices": INVOICES,
+    "payment_log": PAYMENT_LOG,
+    "field_operations": FIELD_OPERATIONS,
+    "account_activity": ACCOUNT_ACTIVITY,
 }

@@ -14,6 +14,7 @@ from fleetcrm.session import build_session
 CRM_TABLES = [
     "branches", "staff", "leadgen_campaigns", "customer_accounts", "service_addresses", "customer_contacts",
     "quote_line_items", "unqualified_leads", "lead_addresses", "lead_contacts", "place_pages", "api_usage_log",
+    "invoices", "payment_log", "field_operations", "account_activity",
 ]
 
 
