@@ -91,3 +91,34 @@ def apply_external_ids(customers: DataFrame, line_items: DataFrame, responses: D
     report = parsed.where(F.col("new_id").isNull() | (F.col("new_id") == "")).select(
         F.col("entity").alias("failed_step"), "entity_id", "error")
     return {"customer_accounts": new_customers, "quote_line_items": new_lines, "report": report}
+
+
+def answered_id(body: Column | str) -> Column:
+    """``data.id`` of a JSON answer if it is a number or a text other than ''; else NULL, also for text that isn't JSON."""
+    found = F.try_variant_get(F.try_parse_json(body), "$.data.id", "variant")
+    usable = F.schema_of_variant(found).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(usable, F.nullif(F.try_variant_get(found, "$", "string"), F.lit("")))
+
+
+def export_backlog(line_items: DataFrame, customers: DataFrame, answers: DataFrame) -> DataFrame:
+    """Quotes without an id from the scheduling service, with the step each is stuck at and the attempts made there.
+
+    ``answers`` holds ``st_type`` ('customer' or 'quote'), ``in_customer_id``, ``quote_id`` and the body ``st_text``.
+    Steps: ``get_customer`` (no customer with a name), ``post_customer`` (the customer has no id yet), ``post_quote``.
+    """
+    def answered(kind: str, key: str) -> DataFrame:
+        return answers.where(F.col("st_type") == kind).groupBy(F.col(key).alias(f"{kind}_id")).agg(
+            F.count("*").alias(f"{kind}_attempts"), F.max(answered_id("st_text").isNotNull()).alias(f"{kind}_answered"))
+
+    def has(column: str) -> Column:
+        return F.coalesce(F.col(column) != "", F.lit(False))
+
+    quotes = line_items.groupBy("quote_id").agg(F.min("customer_id").alias("customer_id"), F.max(has("external_id")).alias("quote_stored"))
+    known = customers.select(F.col("in_customer_id").alias("customer_id"), has("external_id").alias("customer_stored"),
+                             F.coalesce(~F.col("st_company_name").isin("", "0"), F.lit(False)).alias("named"))
+    waiting = quotes.where("not quote_stored").join(answered("quote", "quote_id"), "quote_id", "left").where("not coalesce(quote_answered, false)")
+    found = waiting.join(known, "customer_id", "left").join(answered("customer", "in_customer_id"), "customer_id", "left")
+    step = F.when(~F.coalesce("named", F.lit(False)), "get_customer") \
+        .when(~(F.col("customer_stored") | F.coalesce("customer_answered", F.lit(False))), "post_customer").otherwise("post_quote")
+    attempts = F.when(step == "post_customer", F.col("customer_attempts")).when(step == "post_quote", F.col("quote_attempts"))
+    return found.select("quote_id", "customer_id", step.alias("step"), F.coalesce(attempts, F.lit(0)).cast("bigint").alias("attempts"))

@@ -64,3 +64,29 @@ def quote_payloads(spark: SparkSession, folder: str) -> DataFrame:
     done = spark.read.parquet(os.path.join(out, "quote_payloads.parquet"))
     write_json_lines(done, os.path.join(out, "quote_payloads.jsonl"))
     return done
+
+
+EXPORT_BACKLOG_SQL = """WITH answers AS (
+  SELECT st_type, in_customer_id, quote_id,
+         coalesce(json_type(CASE WHEN json_valid(st_text) THEN st_text END, '$.data.id') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE')
+                  AND (CASE WHEN json_valid(st_text) THEN st_text END) ->> '$.data.id' <> '', false) AS has_id
+  FROM account_activity WHERE kind = 'export'),
+c AS (SELECT in_customer_id AS customer_id, count(*) AS n, bool_or(has_id) AS done FROM answers WHERE st_type = 'customer' GROUP BY ALL),
+q AS (SELECT quote_id, count(*) AS n, bool_or(has_id) AS done FROM answers WHERE st_type = 'quote' GROUP BY ALL),
+quotes AS (
+  SELECT quote_id, min(customer_id) AS customer_id FROM quote_line_items
+  GROUP BY quote_id HAVING coalesce(max(external_id), '') = ''),
+steps AS (
+  SELECT w.quote_id, w.customer_id, c.n AS customer_n, q.n AS quote_n,
+         CASE WHEN coalesce(a.st_company_name, '') IN ('', '0') THEN 'get_customer'
+              WHEN coalesce(a.external_id, '') = '' AND NOT coalesce(c.done, false) THEN 'post_customer' ELSE 'post_quote' END AS step
+  FROM quotes w LEFT JOIN q USING (quote_id) LEFT JOIN c USING (customer_id)
+  LEFT JOIN customer_accounts a ON a.in_customer_id = w.customer_id WHERE NOT coalesce(q.done, false))
+SELECT quote_id, customer_id, step,
+       coalesce(CASE step WHEN 'post_customer' THEN customer_n WHEN 'post_quote' THEN quote_n END, 0) AS attempts FROM steps"""
+
+
+def export_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes that the scheduling service doesn't hold yet, with the step each is stuck at and the attempts made there."""
+    t = Tables(spark, folder)
+    return ex.export_backlog(t["quote_line_items"], t["customer_accounts"], t["account_activity"].where("kind = 'export'"))

@@ -20,7 +20,7 @@ from fleetcrm.operators.search import (
     MODE_ADDRESS, MODE_ANY, MODE_COMPANY, MODE_EMAIL, MODE_PERSON, MODE_PHONE, MODE_SERVICE_ADDRESS,
     MODE_WEBSITE, SearchSources, search_keyword,
 )
-from fleetcrm.plans.accounts import ACCOUNTS_CTE, ADDRESSES_CTE, accounts_frame
+from fleetcrm.plans.accounts import ACCOUNTS_CTE, ADDRESSES_CTE, LIVE_SQL, accounts_frame
 from fleetcrm.sources.tables import Tables
 
 QUOTE_OUTSTANDING = "quote_sent_outstanding"
@@ -424,3 +424,56 @@ def search_email(spark: SparkSession, folder: str) -> DataFrame:
 def search_website(spark: SparkSession, folder: str) -> DataFrame:
     """Mode 7, 'norvale': the normalized website, keyword as given."""
     return _mode_job(MODE_WEBSITE, "norvale")(spark, folder)
+
+
+def activity_times(t: Tables) -> tuple[list[DataFrame], DataFrame]:
+    """The histories of accounts, most telling first (notes, changes, lead notes), and the changes of customers' tasks."""
+    activity = t["account_activity"]
+
+    def history(kind: str, key: str, is_lead: bool) -> DataFrame:
+        return activity.where(F.col("kind") == kind).select(
+            F.lit(is_lead).alias("is_lead"), F.col(key).alias("account_id"), F.col("dt_created").alias("ts"))
+
+    tasks = activity.where("kind = 'task'").select(F.col("in_customer_id").alias("account_id"), F.col("dt_modified").alias("ts"))
+    return [history("note", "in_customer_id", False), history("change", "in_customer_id", False), history("lead_note", "lead_id", True)], tasks
+
+
+SEARCH_COMBINED_SQL = f"""WITH found AS ({_mode_sql(
+    [_sql_has(_sql_site("st_website"), "wash")] + [
+        _sql_has(c, "wash") for c in ("st_email", "st_name", "st_company_name", "st_customer_zip", "st_phone")],
+    [_sql_has(f"d.{c}", "wash") for c in ("st_service_address_name", "st_service_street1", "st_service_street2",
+                                          "st_service_city", "st_service_zip", "st_service_state")],
+    [_sql_eq(f"k.{c}", "wash") for c in ("st_name", "st_first_name", "st_last_name")],
+    [_sql_has("b.st_zipcode", "wash")])}),
+seen AS ({FILTER_VISIBLE_SQL}),
+{ACCOUNTS_CTE},
+touched AS (
+  SELECT a.*, CASE WHEN is_lead
+    THEN (SELECT max(dt_created) FROM account_activity x WHERE x.kind = 'lead_note' AND x.lead_id = a.account_id)
+    ELSE coalesce((SELECT max(dt_created) FROM account_activity x WHERE x.kind = 'note' AND x.in_customer_id = a.account_id),
+                  (SELECT max(dt_created) FROM account_activity x WHERE x.kind = 'change' AND x.in_customer_id = a.account_id),
+                  (SELECT max(dt_modified) FROM account_activity x WHERE x.kind = 'task' AND x.in_customer_id = a.account_id))
+    END AS touched_at
+  FROM accounts a)
+SELECT is_lead, account_id, st_company_name AS company_name, in_location_id, assign_to,
+       coalesce(touched_at, dt_modified, dt_created) AS last_updated
+FROM touched SEMI JOIN found USING (is_lead, account_id) SEMI JOIN seen USING (is_lead, account_id)
+WHERE {LIVE_SQL} AND in_location_id <> 83 AND assign_to IN (SELECT in_user_id FROM staff WHERE is_sales_agent = 1)
+  AND coalesce(touched_at, dt_modified, dt_created) BETWEEN TIMESTAMP '2024-01-01' AND TIMESTAMP '2025-10-01'"""
+
+
+def search_combined(spark: SparkSession, folder: str) -> DataFrame:
+    """The full search form at once: 'wash' in any field, live, owned by a sales agent, outside the training branch,
+    visible to the first restricted viewer, and last touched from January 2024 to September 2025.
+
+    Cheap filters on the account itself come first, so that fewer accounts meet the histories.
+    """
+    t = Tables(spark, folder)
+    user_type, access = first_restricted_viewer(t["staff"])
+    agents = t["staff"].where("is_sales_agent = 1").select(F.col("in_user_id").alias("assign_to"))
+    accounts = flt.filter_location(flt.filter_live(accounts_frame(t)), None, None, TRAINING_BRANCH).join(agents, "assign_to", "left_semi")
+    accounts = flt.filter_visible(accounts, acc.own_addresses(t["service_addresses"], t["lead_addresses"], ["in_location_id"]), access, user_type)
+    accounts = search_keyword(search_sources(t), MODE_ANY, "wash", accounts)
+    touched = acc.last_activity(accounts, *activity_times(t)).withColumnRenamed("last_activity", "last_updated") \
+        .where(flt.date_window(F.col("last_updated"), dt.date(2024, 1, 1), dt.date(2025, 9, 30), True))
+    return accounts.join(touched, acc.KEY).select(*acc.KEY, F.col("st_company_name").alias("company_name"), "in_location_id", "assign_to", "last_updated")

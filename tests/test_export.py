@@ -17,6 +17,12 @@ def test_matches_sql(spark, sf_dir, duck, job, sql):
     assert df.count() > 0
 
 
+def test_backlog_matches_sql(spark, sf_dir, duck):
+    df = plans.export_backlog(spark, sf_dir)
+    assert_same(df, duck, plans.EXPORT_BACKLOG_SQL)
+    assert df.select("step").distinct().count() == 3
+
+
 def test_external_ids_are_stored_and_failures_reported(spark):
     # Made-up accounts, quotes and service responses for the test.
     customers = spark.createDataFrame([(1, None), (2, "old")], "in_customer_id long, external_id string")

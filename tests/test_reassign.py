@@ -14,7 +14,8 @@ from tests.conftest import duck_for
 @pytest.mark.parametrize("job,sql", [
     (plans.reassign_matching, plans.REASSIGN_MATCHING_SQL),
     (plans.reassign_ids, plans.REASSIGN_IDS_SQL),
-], ids=["reassign_matching", "reassign_ids"])
+    (plans.handover_accounts, plans.HANDOVER_ACCOUNTS_SQL),
+], ids=["reassign_matching", "reassign_ids", "handover_accounts"])
 def test_matches_sql(spark, sf_dir, duck, job, sql):
     df = job(spark, sf_dir)
     assert_same(df, duck, sql)

@@ -25,6 +25,7 @@ CASES = [
     (plans.search_phone, plans.SEARCH_PHONE_SQL),
     (plans.search_email, plans.SEARCH_EMAIL_SQL),
     (plans.search_website, plans.SEARCH_WEBSITE_SQL),
+    (plans.search_combined, plans.SEARCH_COMBINED_SQL),
 ]
 
 
