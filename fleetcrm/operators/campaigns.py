@@ -26,7 +26,12 @@ LEADGEN_APP = "leadgen"
 def run_costs(pages: DataFrame) -> DataFrame:
     """Per run with a counted page: its campaign, pages, results and cost
     (pages fetched + results returned)."""
-    return counted_pages(pages).groupBy("run_id", "campaign_id").agg(
+    return costs_of(counted_pages(pages))
+
+
+def costs_of(counted: DataFrame) -> DataFrame:
+    """The same for pages already known to count."""
+    return counted.groupBy("run_id", "campaign_id").agg(
         F.count("*").alias("pages"), F.sum("n_results").alias("results")
     ).withColumn("cost", F.col("pages") + F.col("results"))
 

@@ -56,9 +56,12 @@ def mark_counted(pages: DataFrame) -> DataFrame:
 
 def counted_pages(pages: DataFrame) -> DataFrame:
     """Distinct pages that count, with ``n_results``."""
-    return mark_counted(pages).where("counted").drop("counted").withColumn(
-        "n_results", F.coalesce(F.size("results"), F.lit(0)).cast("bigint")
-    )
+    return with_size(mark_counted(pages).where("counted").drop("counted"))
+
+
+def with_size(pages: DataFrame) -> DataFrame:
+    """Pages with ``n_results``, the number of results on them."""
+    return pages.withColumn("n_results", F.when(F.col("results").isNull(), 0).otherwise(F.size("results")).cast("bigint"))
 
 
 def quarantined_pages(pages: DataFrame) -> DataFrame:
@@ -74,7 +77,12 @@ def candidates(pages: DataFrame) -> DataFrame:
     result's name and place id; ``name``, ``phone``, ``website``, ``lat``,
     ``lng`` and ``components`` from its details (NULL when details are NULL).
     """
-    counted = counted_pages(pages).select(
+    return results_of(counted_pages(pages))
+
+
+def results_of(counted: DataFrame) -> DataFrame:
+    """The candidates on pages already known to count."""
+    counted = counted.select(
         "run_id", "page_no", "campaign_id", "location_id", "keyword", "fetched_at",
         F.posexplode("results").alias("_pos", "r"),
     )

@@ -1,12 +1,11 @@
-"""Sweep ingestion as a stream: each micro-batch of landed runs is ingested
-against everything accepted by earlier batches.
-
-Each batch writes the tables it changes into ``tables/batch_id=N``, with a
-marker written last. Batch N reads every table from the newest marked batch
-before N that wrote it (or from the starting folder), so a batch replayed
-after a failure sees exactly what it saw the first time and overwrites its
-own folder. Runs must
-land whole (one file per run) so that a run's pages arrive together.
+"""Sweep ingestion as a stream: each batch of landed pages is ingested against everything accepted before it.
+
+Pages of a run may land in different batches and in any order. Landed pages are kept, and a batch ingests each page that
+counts for the first time now: its own, and earlier ones that had to wait for it.
+
+A batch writes its new rows into ``tables/batch_id=N``, with a marker written last. Batch N reads the starting tables
+plus the new rows of the marked batches before it, so a batch replayed after a failure sees what it saw the first time
+and overwrites its own folder.
 """
 
 from __future__ import annotations
@@ -18,59 +17,71 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcrm.plans.ingest import AS_OF, sweep, write_sweep
+from fleetcrm.operators.ingest import materialize, sweep_decisions
+from fleetcrm.plans.ingest import AS_OF, stored_tables, write_sweep
 from fleetcrm.session import list_names, path_exists, write_marker
-from fleetcrm.sources.tables import Tables, read_table, table_path
-from fleetcrm.streaming.jobs import BATCH, run_to_end, stream_table
+from fleetcrm.sources import place_pages as pp
+from fleetcrm.sources.schemas import SCHEMAS
+from fleetcrm.sources.tables import Tables, table_path
+from fleetcrm.streaming.jobs import BATCH, LANDED_PAGES, run_to_end, stream_table
 
 DONE = "_ACCEPTED"
+GROWING = ("unqualified_leads", "lead_addresses", "lead_contacts", "api_usage_log")
 
 
 class AcceptedTables(Tables):
-    """The tables as accepted before a batch: each table is read from the
-    newest finished batch that wrote it, else from the starting folder, so
-    tables a batch does not change are never copied."""
+    """The tables as accepted before a batch. Tables that only grow are the starting table plus every batch's new rows;
+    any other is read from the newest batch that wrote it."""
 
     def __init__(self, spark: SparkSession, folders: list[str], start: str):
         super().__init__(spark, start)
         self.folders = folders
 
-    def _folder_of(self, name: str) -> str:
-        for folder in self.folders:
-            if path_exists(self.spark, table_path(folder, name)):
-                return folder
-        return self.folder
-
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self._folder_of(name), name)
+        written = [p for p in (table_path(f, name) for f in self.folders) if path_exists(self.spark, p)]
+        start = table_path(self.folder, name)
+        paths = [start, *written] if name in GROWING else [written[-1] if written else start]
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
     def cols(self, name: str, *columns: str) -> DataFrame:
-        return read_table(self.spark, self._folder_of(name), name, columns)
+        return self[name].select(*columns)
 
 
 def accepted_before(spark: SparkSession, out: str, batch_id: int, start: str) -> AcceptedTables:
     """Tables accepted by the finished batches before ``batch_id``."""
     root = os.path.join(out, "tables")
-    done = []
-    for p in list_names(spark, root):
-        if p.startswith(f"{BATCH}=") and path_exists(spark, os.path.join(root, p, DONE)):
-            n = int(p.split("=", 1)[1])
-            if n < batch_id:
-                done.append(n)
-    folders = [os.path.join(root, f"{BATCH}={n}") for n in sorted(done, reverse=True)]
-    return AcceptedTables(spark, folders, start)
+    done = [int(p.split("=", 1)[1]) for p in list_names(spark, root)
+            if p.startswith(f"{BATCH}=") and path_exists(spark, os.path.join(root, p, DONE))]
+    return AcceptedTables(spark, [os.path.join(root, f"{BATCH}={n}") for n in sorted(done) if n < batch_id], start)
+
+
+def newly_counted(landed: DataFrame, batch_id: int) -> DataFrame:
+    """Pages that count since ``batch_id`` and didn't before. ``landed`` holds all pages with the batch they came in.
+
+    Which pages count is decided on their keys and tokens alone; whole pages are read only from the batches that hold a
+    new one.
+    """
+    keys = landed.where(F.col(BATCH) <= batch_id).select("run_id", "page_no", "next_page_token", BATCH)
+    touched = keys.where(F.col(BATCH) == batch_id).select("run_id").distinct()
+    chains = materialize(keys.join(touched, "run_id", "left_semi"))
+    before = pp.mark_counted(chains.where(F.col(BATCH) < batch_id)).where("counted").select("run_id", "page_no")
+    new = pp.mark_counted(chains).where("counted").join(before, ["run_id", "page_no"], "left_anti").select(BATCH, "run_id", "page_no")
+    return pp.with_size(landed.join(new, [BATCH, "run_id", "page_no"], "left_semi").drop(BATCH))
 
 
 def ingest_batch_writer(spark: SparkSession, start: str, out: str,
                         as_of: dt.datetime) -> Callable[[DataFrame, int], None]:
+    pages_dir = os.path.join(out, "pages")
+
     def write(pages: DataFrame, batch_id: int) -> None:
+        pages.write.mode("overwrite").parquet(os.path.join(pages_dir, f"{BATCH}={batch_id}"))
         base = accepted_before(spark, out, batch_id, start)
-        target = F.col("cityState")
-        targeted = base["leadgen_campaigns"].where(target.isNotNull() & (target != "")).select(
-            F.col("id").alias("campaign_id"))
-        sweep_pages = pages.join(targeted, "campaign_id", "left_anti")
+        targeted = base["leadgen_campaigns"].where(F.col("cityState") != "").select(F.col("id").alias("campaign_id"))
+        landed = spark.read.schema(LANDED_PAGES).parquet(pages_dir)
+        counted = materialize(newly_counted(landed, batch_id).join(targeted, "campaign_id", "left_anti"))
+        made = sweep_decisions(pp.results_of(counted), stored_tables(base), as_of)
         dest = os.path.join(out, "tables", f"{BATCH}={batch_id}")
-        write_sweep(base, sweep_pages, sweep(base, sweep_pages, as_of), dest, as_of, mode="overwrite")
+        write_sweep(base, counted, made, dest, as_of, mode="overwrite", whole=False)
         write_marker(spark, os.path.join(dest, DONE), str(batch_id))
     return write
 

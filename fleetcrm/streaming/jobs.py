@@ -20,11 +20,15 @@ from pyspark.sql import types as T
 
 from fleetcrm.functions.columns import fold
 from fleetcrm.operators import campaigns as cp
+from fleetcrm.sources import place_pages as pp
 from fleetcrm.sources.schemas import SCHEMAS
 from fleetcrm.session import is_folder, list_names, path_exists
 from fleetcrm.sources.tables import table_path
 
 BATCH = "batch_id"
+COSTED_PAGES = T.StructType([
+    *[SCHEMAS["place_pages"][c] for c in ("run_id", "campaign_id", "page_no", "next_page_token")],
+    T.StructField("n_results", T.LongType()), T.StructField(BATCH, T.LongType())])
 LANDED_PAGES = T.StructType(list(SCHEMAS["place_pages"].fields) + [T.StructField(BATCH, T.LongType())])
 
 
@@ -107,10 +111,11 @@ def charge_batch_writer(spark: SparkSession, out: str) -> Callable[[DataFrame, i
     costs_dir = os.path.join(out, "run_costs")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(pages_dir, f"{BATCH}={batch_id}"))
-        landed = spark.read.schema(LANDED_PAGES).parquet(pages_dir).where(F.col(BATCH) <= batch_id).drop(BATCH)
-        touched = batch.select("run_id").distinct()
-        costs = cp.run_costs(landed.join(touched, "run_id", "left_semi"))
+        narrow = pp.with_size(batch).select(*[f.name for f in COSTED_PAGES if f.name != BATCH])
+        narrow.write.mode("overwrite").parquet(os.path.join(pages_dir, f"{BATCH}={batch_id}"))
+        landed = spark.read.schema(COSTED_PAGES).parquet(pages_dir).where(F.col(BATCH) <= batch_id)
+        touched = landed.where(F.col(BATCH) == batch_id).select("run_id").distinct()
+        costs = cp.costs_of(pp.mark_counted(landed.join(touched, "run_id", "left_semi")).where("counted"))
         costs.write.mode("overwrite").parquet(os.path.join(costs_dir, f"{BATCH}={batch_id}"))
     return write
 

@@ -56,6 +56,28 @@ def test_restart_gives_the_same_result(spark, sf_dir, runner, name):
     assert spark_rows(again) == spark_rows(whole)
 
 
+def test_pages_that_land_late_are_ingested_once(spark, small_dir):
+    from fleetcrm.sources import place_pages as pp
+    from fleetcrm.streaming.ingest import run_ingest
+
+    pages = Tables(spark, small_dir)["place_pages"]
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="late-")
+    for name in os.listdir(small_dir):
+        if name != "place_pages.parquet":
+            os.symlink(os.path.join(small_dir, name), os.path.join(landing, name))
+    landed = os.path.join(landing, "place_pages.parquet")
+    # The third pages come first and must wait for the second ones.
+    for condition in ("page_no in (1, 3)", "page_no = 2"):
+        pages.where(condition).coalesce(1).write.mode("append").parquet(landed)
+        decisions = run_ingest(spark, landing, out)
+    campaigns = Tables(spark, small_dir)["leadgen_campaigns"].where("cityState <> ''").selectExpr("id as campaign_id")
+    expected = pp.candidates(pages.join(campaigns, "campaign_id", "left_anti")).select(*pp.CANDIDATE_KEY)
+    assert spark_rows(decisions.select(*pp.CANDIDATE_KEY)) == spark_rows(expected)
+    for key, added in (("new_lead_id", "is_new_lead"), ("new_address_id", "adds_address"), ("new_contact_id", "adds_contact")):
+        ids = decisions.where(added).select(key)
+        assert ids.count() == ids.distinct().count() > 0
+
+
 def test_streamed_ingestion_in_batches_equals_one_sweep(spark, small_dir):
     from fleetcrm.plans.ingest import ingest_sweep
     from fleetcrm.streaming.ingest import run_ingest
