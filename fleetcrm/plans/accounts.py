@@ -139,15 +139,37 @@ def union_accounts(spark: SparkSession, folder: str, status: str = "lead") -> Da
     )
 
 
-LAST_ACTIVITY_SQL = f"""WITH {ACCOUNTS_CTE}
-SELECT is_lead, account_id, coalesce(dt_modified, dt_created) AS last_activity FROM accounts"""
+# Accounts with the latest history row or task change of each, in order of priority.
+TOUCHED_CTE = """touched AS (
+  SELECT a.*, CASE WHEN is_lead
+    THEN (SELECT max(dt_created) FROM account_activity x WHERE x.kind = 'lead_note' AND x.lead_id = a.account_id)
+    ELSE coalesce((SELECT max(dt_created) FROM account_activity x WHERE x.kind = 'note' AND x.in_customer_id = a.account_id),
+                  (SELECT max(dt_created) FROM account_activity x WHERE x.kind = 'change' AND x.in_customer_id = a.account_id),
+                  (SELECT max(dt_modified) FROM account_activity x WHERE x.kind = 'task' AND x.in_customer_id = a.account_id))
+    END AS touched_at
+  FROM accounts a)"""
+
+LAST_ACTIVITY_SQL = f"""WITH {ACCOUNTS_CTE}, {TOUCHED_CTE}
+SELECT is_lead, account_id, coalesce(touched_at, dt_modified, dt_created) AS last_activity FROM touched"""
+
+
+def activity_times(t: Tables) -> tuple[list[DataFrame], DataFrame]:
+    """The histories of accounts, most telling first (notes, changes, lead notes), and the changes of customers' tasks."""
+    activity = t["account_activity"]
+
+    def history(kind: str, key: str, is_lead: bool) -> DataFrame:
+        return activity.where(F.col("kind") == kind).select(
+            F.lit(is_lead).alias("is_lead"), F.col(key).alias("account_id"), F.col("dt_created").alias("ts"))
+
+    tasks = activity.where("kind = 'task'").select(F.col("in_customer_id").alias("account_id"), F.col("dt_modified").alias("ts"))
+    return [history("note", "in_customer_id", False), history("change", "in_customer_id", False), history("lead_note", "lead_id", True)], tasks
 
 
 def last_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per account, the last time it was touched. Without history or task
-    tables in the folder the priority falls through to modified, then created."""
+    """Per account, the last time it was touched: its latest history row, else
+    the latest change of its tasks, else when it was modified or created."""
     t = Tables(spark, folder)
-    return acc.last_activity(accounts_frame(t))
+    return acc.last_activity(accounts_frame(t), *activity_times(t))
 
 
 NORMALIZE_WEBSITES_SQL = """SELECT in_customer_id,

@@ -20,7 +20,7 @@ from fleetcrm.operators.search import (
     MODE_ADDRESS, MODE_ANY, MODE_COMPANY, MODE_EMAIL, MODE_PERSON, MODE_PHONE, MODE_SERVICE_ADDRESS,
     MODE_WEBSITE, SearchSources, search_keyword,
 )
-from fleetcrm.plans.accounts import ACCOUNTS_CTE, ADDRESSES_CTE, LIVE_SQL, accounts_frame
+from fleetcrm.plans.accounts import ACCOUNTS_CTE, ADDRESSES_CTE, LIVE_SQL, TOUCHED_CTE, accounts_frame, activity_times
 from fleetcrm.sources.tables import Tables
 
 QUOTE_OUTSTANDING = "quote_sent_outstanding"
@@ -426,18 +426,6 @@ def search_website(spark: SparkSession, folder: str) -> DataFrame:
     return _mode_job(MODE_WEBSITE, "norvale")(spark, folder)
 
 
-def activity_times(t: Tables) -> tuple[list[DataFrame], DataFrame]:
-    """The histories of accounts, most telling first (notes, changes, lead notes), and the changes of customers' tasks."""
-    activity = t["account_activity"]
-
-    def history(kind: str, key: str, is_lead: bool) -> DataFrame:
-        return activity.where(F.col("kind") == kind).select(
-            F.lit(is_lead).alias("is_lead"), F.col(key).alias("account_id"), F.col("dt_created").alias("ts"))
-
-    tasks = activity.where("kind = 'task'").select(F.col("in_customer_id").alias("account_id"), F.col("dt_modified").alias("ts"))
-    return [history("note", "in_customer_id", False), history("change", "in_customer_id", False), history("lead_note", "lead_id", True)], tasks
-
-
 SEARCH_COMBINED_SQL = f"""WITH found AS ({_mode_sql(
     [_sql_has(_sql_site("st_website"), "wash")] + [
         _sql_has(c, "wash") for c in ("st_email", "st_name", "st_company_name", "st_customer_zip", "st_phone")],
@@ -447,14 +435,7 @@ SEARCH_COMBINED_SQL = f"""WITH found AS ({_mode_sql(
     [_sql_has("b.st_zipcode", "wash")])}),
 seen AS ({FILTER_VISIBLE_SQL}),
 {ACCOUNTS_CTE},
-touched AS (
-  SELECT a.*, CASE WHEN is_lead
-    THEN (SELECT max(dt_created) FROM account_activity x WHERE x.kind = 'lead_note' AND x.lead_id = a.account_id)
-    ELSE coalesce((SELECT max(dt_created) FROM account_activity x WHERE x.kind = 'note' AND x.in_customer_id = a.account_id),
-                  (SELECT max(dt_created) FROM account_activity x WHERE x.kind = 'change' AND x.in_customer_id = a.account_id),
-                  (SELECT max(dt_modified) FROM account_activity x WHERE x.kind = 'task' AND x.in_customer_id = a.account_id))
-    END AS touched_at
-  FROM accounts a)
+{TOUCHED_CTE}
 SELECT is_lead, account_id, st_company_name AS company_name, in_location_id, assign_to,
        coalesce(touched_at, dt_modified, dt_created) AS last_updated
 FROM touched SEMI JOIN found USING (is_lead, account_id) SEMI JOIN seen USING (is_lead, account_id)

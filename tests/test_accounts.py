@@ -22,3 +22,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_dir, duck, job, sql):
     assert_same(job(spark, sf_dir), duck, sql)
+
+
+def test_last_activity_reads_histories_and_tasks(spark, sf_dir, duck):
+    got = {r["account_id"]: r["last_activity"] for r in plans.last_activity(spark, sf_dir).where("not is_lead").collect()}
+    notes = duck.execute("SELECT in_customer_id, max(a.dt_created) AS latest FROM account_activity a SEMI JOIN customer_accounts "
+                         "USING (in_customer_id) WHERE kind = 'note' GROUP BY 1 HAVING latest IS NOT NULL").fetchall()
+    assert notes and all(got[customer] == latest for customer, latest in notes)
