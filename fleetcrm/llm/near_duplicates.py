@@ -30,7 +30,6 @@ SKETCH = 1024
 #: Blocks with fewer elements are common to unrelated documents and only used where needed.
 LIGHT = 3
 _LOW = np.uint64((1 << 48) - 1)
-_SETS = "part int, data binary, doc long, n long, v long, sketch array<long>"
 
 
 def sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +47,14 @@ def sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray,
     return all_ & _LOW, np.searchsorted(all_, np.arange(len(count) + 1, dtype=np.uint64) << np.uint64(48))
 
 
+def _each_sets(column: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The sets of some texts at a time: the first text, the one after the last, and what ``sets`` returns for them."""
+    data, offsets = utf8(column)
+    for a, b in pieces(offsets, 1 << 20):
+        for a, b in ((i, min(i + 4096, b)) for i in range(a, b, 4096)):
+            yield a, b, *sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words)
+
+
 class Bands:
     """Size bands and how many blocks each needs for a similarity of ``above`` / ``below``."""
 
@@ -143,63 +150,53 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: tuple[int
     missing = -(1 << 63)
     texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(missing)).alias("doc"), F.col(text).alias("text"))
 
-    def rows(part=(), data=(), doc=None, n=None, v=None, sketch=None) -> pa.RecordBatch:
-        size = len(part) if doc is None else len(doc)
-        flat = pa.nulls(size, pa.list_(pa.int64())) if sketch is None else pa.ListArray.from_arrays(
-            np.arange(size + 1, dtype=np.int32) * (SKETCH // 64), pa.array(sketch.ravel()))
-        return pa.RecordBatch.from_arrays([
-            pa.array(part, pa.int32()) if doc is None or len(part) else pa.nulls(size, pa.int32()),
-            pa.array(data, pa.binary()) if doc is None else pa.nulls(size, pa.binary()),
-            *(pa.nulls(size, pa.int64()) if x is None else pa.array(x, pa.int64()) for x in (doc, n, v)), flat], ["part", "data", "doc", "n", "v", "sketch"])
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, elements, starts in _each_sets(batch.column(1), words):
+                sketch = pa.ListArray.from_arrays(np.arange(b - a + 1, dtype=np.int32) * (SKETCH // 64), pa.array(_sketches(elements, starts).ravel()))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(np.diff(starts), pa.int64()), pa.array(_signatures(elements, starts)), sketch],
+                                                 ["doc", "n", "v", "sketch"])
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column(1))
-            doc, met = batch.column(0).to_numpy(zero_copy_only=False), []
-            for a, b in pieces(offsets, 1 << 20):
-                for a, b in ((i, min(i + 4096, b)) for i in range(a, b, 4096)):
-                    elements, starts = sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words)
-                    v = _signatures(elements, starts)
-                    yield rows((v % parts).astype(np.int32), doc=doc[a:b], n=np.diff(starts), v=v, sketch=_sketches(elements, starts))
-                    _, first = np.unique(v, return_index=True)
-                    keys, own = bands.keys(elements, starts)
-                    once = np.isin(own, first)
-                    met.append((keys[once], v[own[once]]))
+            met = []
+            for _, _, elements, starts in _each_sets(batch.column(0), words):
+                v = _signatures(elements, starts)
+                _, first = np.unique(v, return_index=True)
+                keys, own = bands.keys(elements, starts)
+                once = np.isin(own, first)
+                met.append((keys[once], v[own[once]]))
             if met:
                 keys, v = map(np.concatenate, zip(*met))
                 part, short = keys % np.uint64(parts), (keys >> np.uint64(32)).astype(np.uint32)
                 order = np.argsort(v, kind="stable")
-                yield rows(*zip(*dealt(part[order], [short[order], v[order]])))
+                packed = list(dealt(part[order], [short[order], v[order]]))
+                yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in packed], pa.int32()), pa.array([x[1] for x in packed], pa.binary())], ["part", "data"])
 
     def meet(table: pa.Table) -> pa.Table:
-        """Passes documents on; of the keys, those that different sets share, with each set and the smallest one."""
-        known = table.filter(pa.compute.is_valid(table["doc"]))
-        keys, v = unpack(table["data"].drop_null().to_pylist(), ("u4", "i8"))
+        """The keys that different sets share, with each set and the smallest one."""
+        keys, v = unpack(table["data"].to_pylist(), ("u4", "i8"))
         order = np.lexsort((v, keys))
         keys, v = keys[order], v[order]
         new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (v[1:] != v[:-1])]) if len(keys) else np.zeros(0, bool)
         keys, v = keys[new], v[new]
         _, first, group, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
         shared = times[group] > 1
-        number = keys[shared].astype(np.int64) * parts + (table["part"][0].as_py() if len(table) else 0)
-        found = pa.Table.from_batches([rows(doc=number, n=v[first][group][shared], v=v[shared])])
-        return pa.concat_tables([known, found.set_column(0, "part", pa.array(np.full(len(number), -1), pa.int32()))]).select(["part", "data", "doc", "n", "v", "sketch"])
+        number = keys[shared].astype(np.int64) * parts + table["part"][0].as_py()
+        return pa.table({"key": number, "centre": v[first][group][shared], "v": v[shared]})
 
-    met = _stored(texts.mapInArrow(sketch, _SETS).groupBy("part").applyInArrow(meet, _SETS), "sets")
-    info = met.where("part >= 0 or part is null").select("doc", "n", "v", "sketch")
-    members = met.where("part = -1").select(F.col("doc").alias("key"), F.col("n").alias("centre"), "v")
+    # Only keys are dealt out. Documents stay where they are read, since all copies of a text would meet in one task.
+    info = _stored(texts.mapInArrow(describe, "doc long, n long, v long, sketch array<long>"), "sets")
+    members = _stored(texts.select("text").mapInArrow(deal, "part int, data binary").groupBy("part").applyInArrow(meet, "key long, centre long, v long"), "members")
     # One document stands for all with an equal set.
     one = _stored(info.where("n > 0").groupBy("v").agg(F.min("doc").alias("doc"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
                   .join(members.select("v").distinct(), "v"), "representatives")
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column(1))
             out = []
-            for a, b in pieces(offsets, 1 << 20):
-                for a, b in ((i, min(i + 4096, b)) for i in range(a, b, 4096)):
-                    elements, starts = sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words)
-                    out += [(v, pack([np.diff(elements[i:j], prepend=np.uint64(0))])) for v, i, j in zip(_signatures(elements, starts), starts[:-1], starts[1:])]
+            for _, _, elements, starts in _each_sets(batch.column(1), words):
+                out += [(v, pack([np.diff(elements[i:j], prepend=np.uint64(0))])) for v, i, j in zip(_signatures(elements, starts), starts[:-1], starts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.binary())], ["_v", "content"])
 
     wanted = texts.join(one.select("doc").distinct(), "doc").select("doc", "text").mapInArrow(contents, "_v long, content binary")

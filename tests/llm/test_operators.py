@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetcrm.llm import (
     byte_bpe, fingerprints, language, mixing, near_duplicates, neighbours, ngram_model, quality, repeats, url_filter,
 )
+from fleetcrm.session import shared_dir
 
 DOCS = "doc_id long, text string, lang string, source string, score double"
 WORDS = [f"w{i}" for i in range(300)]
@@ -115,6 +118,14 @@ def test_near_duplicates_of_nothing(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_copies_do_not_meet_in_one_task(spark):
+    copies = spark.range(400).repartition(4).select(F.col("id").alias("doc_id"), F.lit("one text that all of them share").alias("text"))
+    assert near_duplicates.near_duplicate_groups(copies).where("component_id = 0").count() == 400
+    sets = spark.read.parquet(max(glob.glob(os.path.join(shared_dir(spark), "runs", "sets-*")), key=os.path.getmtime))
+    together = sets.where("doc is not null").groupBy(F.input_file_name()).count()
+    assert together.agg(F.max("count")).first()[0] <= 200
+
+
 def test_quality_learns_from_labels(spark):
     draw = random.Random(1)
     good = [" ".join(draw.choice(WORDS) for _ in range(120)) for _ in range(60)]
