@@ -23,12 +23,16 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest key of each group that shares four fifths of its five-word sequences.
 
-    Of rows that repeat a key one stays; rows without a key all stay.
+    Rows are told apart by key and text, so texts that share a key or have none are compared like all others.
+    Documents without a key come last in their group. Of rows that repeat both key and text one stays.
     """
-    groups = near_duplicates.near_duplicate_groups(docs.where("doc_id is not null"))
-    kept = docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return kept.withColumn("_place", place).where("_place = 1").select(*docs.columns).union(docs.where("doc_id is null"))
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicate_groups(rows, key="_row").groupBy("_row").agg(F.min("component_id").alias("_group"))
+    keys = rows.groupBy("_row").agg(F.min("doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_first")
+    kept = rows.join(keys.join(groups, "_row").groupBy("_group").agg(first).select("_first._row"), "_row", "left_semi")
+    place = F.row_number().over(Window.partitionBy("_row").orderBy(F.xxhash64(*docs.columns)))
+    return kept.withColumn("_place", place).where("_place = 1").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
