@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ from fleetcrm.session import run_dir
 #: A chunk is closed once it holds so many different pairs, summed over its documents.
 CHUNK_PAIRS = 8_000_000
 
+#: Texts are aligned together up to so many bytes; a longer one is aligned by itself.
+PIECE_BYTES = 1 << 19
+
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>").fullmatch
 
@@ -79,6 +83,11 @@ def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, n
         step = farther
 
 
+def _decoded(table: Decoder, ids: np.ndarray, most: int = 1 << 16) -> bytes:
+    """The bytes of all ids, some at a time: the places to copy from take far more memory than the bytes."""
+    return b"".join(table.decode(ids[at:at + most]) for at in range(0, len(ids), most))
+
+
 class Aligner:
     """Aligns batches of texts."""
 
@@ -97,7 +106,7 @@ class Aligner:
         owner = np.repeat(np.arange(len(texts)), count)
         size = np.bincount(owner, self.sizes[side][ids], len(texts)).astype(np.int64)
         same = size == np.diff(starts)
-        data = np.frombuffer(self.bytes[side].decode(ids[same[owner]]), np.uint8)
+        data = np.frombuffer(_decoded(self.bytes[side], ids[same[owner]]), np.uint8)
         wanted = np.repeat(same, np.diff(starts))
         wrong = np.repeat(np.arange(len(texts)), np.diff(starts))[wanted][data != raw[wanted]]
         same[wrong] = False
@@ -148,7 +157,7 @@ class Aligner:
         text[np.arange(len(b)) + np.cumsum(in_a)[group_b]] = b
         text[np.cumsum(in_a + in_b) - in_b - 1] += self.width
         text[np.cumsum(in_a + in_b) - 1] += 2 * self.width
-        written = self.numbers.decode(text)
+        written = _decoded(self.numbers, text)
         widths = np.diff(self.numbers.starts)[text]
         cut = np.concatenate([[0], np.cumsum(widths)])[np.concatenate([[0], np.cumsum(count_a + count_b)])]
         for i, start, end in zip(at.tolist(), cut[:-1].tolist(), cut[1:].tolist()):
@@ -159,6 +168,12 @@ class Aligner:
         return measures, groups, at[found // space], found % space, times
 
 
+@lru_cache(1)
+def aligner(tokenizer: str, model: bytes) -> Aligner:
+    """One aligner stays in each worker process."""
+    return Aligner(tokenizer, model)
+
+
 def _chunk_links(owners: list[np.ndarray], pairs: list[np.ndarray], times: list[np.ndarray], rows: int) -> tuple[bytes, bytes, bytes]:
     """A chunk's links packed: its distinct pairs with their numbers of documents; how many links each row has; and the
     links themselves, as steps between the numbers of the pairs."""
@@ -178,7 +193,7 @@ def _aligned_rows(docs: DataFrame, tokenizer: str, model: bytes, key: str, text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        made, shape = Aligner(tokenizer, model), to_arrow_schema(schema)
+        made, shape = aligner(tokenizer, model), to_arrow_schema(schema)
         chunk, rows, held = TaskContext.get().partitionId() << 32, 0, []
 
         def close() -> pa.RecordBatch:
@@ -186,14 +201,14 @@ def _aligned_rows(docs: DataFrame, tokenizer: str, model: bytes, key: str, text:
             return pa.RecordBatch.from_arrays([pa.array([v], t.type) for v, t in zip([None, chunk, *[None] * 6, *packed], shape)], schema=shape)
 
         for batch in batches:
-            for first, last in pieces(utf8(batch.column(1))[1]):
+            for first, last in pieces(utf8(batch.column(1))[1], PIECE_BYTES):
                 part = batch.slice(first, last - first)
                 measures, groups, owner, pair, times = made.align(part.column(1).to_pylist())
                 n = part.num_rows
                 values = [part.column(0).cast(shape[0].type), pa.array(np.full(n, chunk)), pa.array(np.arange(rows, rows + n)), *map(pa.array, measures),
                           pa.array(groups, pa.binary()).cast(pa.string()), *[pa.nulls(n, pa.binary())] * 3]
                 yield pa.RecordBatch.from_arrays([v.cast(t.type) for v, t in zip(values, shape)], schema=shape)
-                held.append((owner + rows, pair, times))
+                held.append(((owner + rows).astype(np.int32), pair, times.astype(np.int32)))
                 rows += n
                 if sum(len(h[1]) for h in held) >= CHUNK_PAIRS:
                     yield close()

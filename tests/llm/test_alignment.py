@@ -60,7 +60,7 @@ def brute(texts):
 @pytest.mark.parametrize("most_pairs", [alignment.CHUNK_PAIRS, 200])
 def test_links_equal_brute_force(spark, texts, monkeypatch, most_pairs):
     monkeypatch.setattr(alignment, "CHUNK_PAIRS", most_pairs)
-    monkeypatch.setattr(alignment, "pieces", lambda offsets: ((i, min(i + 7, len(offsets) - 1)) for i in range(0, len(offsets) - 1, 7)))
+    monkeypatch.setattr(alignment, "pieces", lambda offsets, most: ((i, min(i + 7, len(offsets) - 1)) for i in range(0, len(offsets) - 1, 7)))
     docs = spark.createDataFrame([(None if i == 3 else i, t, "x", 1) for i, t in enumerate(texts)], "doc_id int, text string, chunk string, pair int").repartition(3)
     with open(alignment.default_model(), "rb") as file:
         model = file.read()
