@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetcrm.functions.columns import dedup_phone
 from fleetcrm.operators import campaigns as cp
 from fleetcrm.plans.graphs import customer_phones
-from fleetcrm.plans.ingest import found_leads
+from fleetcrm.plans.ingest import run_decisions
 from fleetcrm.sources import place_pages as pp
 from fleetcrm.sources.tables import Tables
 
@@ -72,7 +72,7 @@ def campaign_run_history(spark: SparkSession, folder: str) -> DataFrame:
     start = F.min_by(F.struct("campaign_id", F.to_date("fetched_at").alias("day")), "page_no")
     runs = pp.counted_pages(t["place_pages"]).groupBy("run_id").agg(
         start.alias("start"), (F.count("*") + F.sum("n_results")).alias("requests"))
-    leads = found_leads(t)[0].groupBy("run_id").agg(F.count("*").alias("leads"))
+    leads = run_decisions(t).groupBy("run_id").agg(F.count_if("is_new_lead").alias("leads"))
     return runs.join(leads, "run_id", "left").groupBy("start.campaign_id", "start.day").agg(
         F.count("*").alias("runs"), F.sum("requests").cast("bigint").alias("requests"),
         F.coalesce(F.sum("leads"), F.lit(0)).cast("bigint").alias("new_leads"))

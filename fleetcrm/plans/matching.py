@@ -9,6 +9,7 @@ from fleetcrm.operators.places import extract_addresses
 from fleetcrm.plans.places import EXTRACT_CTE, load_candidates
 from fleetcrm.sources import place_pages as pp
 from fleetcrm.sources.tables import Tables
+from fleetcrm.sources.text_indexes import CUSTOMER_NAMES, CUSTOMER_PLACES, LEAD_NAMES, LEAD_PLACES, LEAD_STREETS, text_index
 
 KEYED_CTE = f"""{pp.CANDIDATES_CTE}, {EXTRACT_CTE},
 kc AS (
@@ -49,7 +50,7 @@ FROM kc"""
 def match_company(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates whose name is contained in some customer's company name, in any branch."""
     t = Tables(spark, folder)
-    out = mt.match_company(mt.with_match_keys(load_candidates(t)), t["customer_accounts"], "matched")
+    out = mt.match_company(mt.with_match_keys(load_candidates(t)), text_index(t, CUSTOMER_NAMES), "matched")
     return mt.key_only(out, "matched")
 
 
@@ -69,8 +70,8 @@ def match_address(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates whose address (city, name and street) is already stored, for customers and for leads."""
     t = Tables(spark, folder)
     c = keyed_candidates(t)
-    c = mt.match_address(c, t["service_addresses"], "customer_match")
-    c = mt.match_address(c, t["lead_addresses"], "lead_match")
+    c = mt.match_address(c, text_index(t, CUSTOMER_PLACES), "customer_match")
+    c = mt.match_address(c, text_index(t, LEAD_PLACES), "lead_match")
     return mt.key_only(c, "customer_match", "lead_match")
 
 
@@ -105,7 +106,7 @@ RESOLVE_PARENT_LEAD_SQL = f"WITH {PARENT_CTE}\nSELECT run_id, page_no, position,
 def resolve_parent_lead(spark: SparkSession, folder: str) -> DataFrame:
     """Per candidate, the smallest stored lead id whose company name contains the candidate's name."""
     t = Tables(spark, folder)
-    out = mt.resolve_parent_lead(mt.with_match_keys(load_candidates(t)), t["unqualified_leads"])
+    out = mt.resolve_parent_lead(mt.with_match_keys(load_candidates(t)), text_index(t, LEAD_NAMES))
     return mt.key_only(out, "parent_lead_id")
 
 
@@ -120,6 +121,6 @@ FROM par"""
 def resolve_contact_address(spark: SparkSession, folder: str) -> DataFrame:
     """Per candidate, one address of its parent lead whose street contains the candidate's street."""
     t = Tables(spark, folder)
-    c = mt.resolve_parent_lead(keyed_candidates(t), t["unqualified_leads"])
-    c = mt.resolve_contact_address(c, t["lead_addresses"])
+    c = mt.resolve_parent_lead(keyed_candidates(t), text_index(t, LEAD_NAMES))
+    c = mt.resolve_contact_address(c, text_index(t, LEAD_STREETS))
     return mt.key_only(c, "parent_lead_id", "address_id")

@@ -86,6 +86,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
+def path_state(spark: SparkSession, path: str) -> str:
+    """Size, number of files and time of change of a file or folder."""
+    fs, p = _fs(spark, path)
+    found = fs.getContentSummary(p)
+    return f"{found.getLength()} {found.getFileCount()} {fs.getFileStatus(p).getModificationTime()}"
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Writes a small marker file, replacing an earlier one."""
     fs, p = _fs(spark, path)

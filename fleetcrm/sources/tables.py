@@ -34,6 +34,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def paths(self, name: str) -> list[str]:
+        """The files or folders that hold a table's rows."""
+        return [table_path(self.folder, name)]
+
     def cols(self, name: str, *columns: str) -> DataFrame:
         return read_table(self.spark, self.folder, name, columns)
 

@@ -1,4 +1,4 @@
-"""Sweep ingestion as a stream: each batch of landed pages is ingested against everything accepted before it.
+"""Lead ingestion as a stream: each batch of landed pages is ingested against everything accepted before it.
 
 Pages of a run may land in different batches and in any order. Landed pages are kept, and a batch ingests each page that
 counts for the first time now: its own, and earlier ones that had to wait for it.
@@ -17,8 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcrm.operators.ingest import materialize, sweep_decisions
-from fleetcrm.plans.ingest import AS_OF, stored_tables, write_sweep
+from fleetcrm.operators.ingest import materialize
+from fleetcrm.plans.ingest import AS_OF, decide, write_ingested
 from fleetcrm.session import list_names, path_exists, write_marker
 from fleetcrm.sources import place_pages as pp
 from fleetcrm.sources.schemas import SCHEMAS
@@ -37,11 +37,13 @@ class AcceptedTables(Tables):
         super().__init__(spark, start)
         self.folders = folders
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def paths(self, name: str) -> list[str]:
         written = [p for p in (table_path(f, name) for f in self.folders) if path_exists(self.spark, p)]
         start = table_path(self.folder, name)
-        paths = [start, *written] if name in GROWING else [written[-1] if written else start]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        return [start, *written] if name in GROWING else [written[-1] if written else start]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*self.paths(name))
 
     def cols(self, name: str, *columns: str) -> DataFrame:
         return self[name].select(*columns)
@@ -76,12 +78,10 @@ def ingest_batch_writer(spark: SparkSession, start: str, out: str,
     def write(pages: DataFrame, batch_id: int) -> None:
         pages.write.mode("overwrite").parquet(os.path.join(pages_dir, f"{BATCH}={batch_id}"))
         base = accepted_before(spark, out, batch_id, start)
-        targeted = base["leadgen_campaigns"].where(F.col("cityState") != "").select(F.col("id").alias("campaign_id"))
         landed = spark.read.schema(LANDED_PAGES).parquet(pages_dir)
-        counted = materialize(newly_counted(landed, batch_id).join(targeted, "campaign_id", "left_anti"))
-        made = sweep_decisions(pp.results_of(counted), stored_tables(base), as_of)
+        counted = materialize(newly_counted(landed, batch_id))
         dest = os.path.join(out, "tables", f"{BATCH}={batch_id}")
-        write_sweep(base, counted, made, dest, as_of, mode="overwrite", whole=False)
+        write_ingested(base, counted, decide(base, counted, as_of), dest, as_of, mode="overwrite", whole=False)
         write_marker(spark, os.path.join(dest, DONE), str(batch_id))
     return write
 

@@ -1,11 +1,16 @@
 """Candidate matching against its SQL statements, and the substring lookup
 against a brute-force nested loop on small rows made up for the test."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from fleetcrm.operators.substring import AGG_ANY, AGG_MIN, contains_lookup
+from fleetcrm.operators.gram_index import AGG_ANY, AGG_MIN, GramIndex, find_containing
 from fleetcrm.plans import matching as plans
+from fleetcrm.session import list_names, shared_dir
+from fleetcrm.sources.tables import Tables
+from fleetcrm.sources.text_indexes import LEAD_NAMES, text_index
 from tests.compare import assert_same
 
 CASES = [
@@ -29,11 +34,15 @@ HAYS = [("Acme Freight", 5), ("ACME 100%", 3), ("x_y co", 9), ("xay", 1), (None,
         ("Café Acme", 4), ("a", 8), ("acme", 6)]
 
 
-def test_contains_lookup_equals_brute_force(spark):
+@pytest.mark.parametrize("parts", [1, 2])
+def test_lookup_equals_brute_force(spark, parts):
     probe = spark.createDataFrame([(n,) for n in NEEDLES], "n string")
     index = spark.createDataFrame(HAYS, "h string, id long")
-    got = {r["_n0"]: (r["first"], r["hit"]) for r in contains_lookup(
-        probe, index, [], [("n", "h")], {"first": (AGG_MIN, "id"), "hit": (AGG_ANY, "")}).collect()}
+    made = GramIndex.build(index, [], ["h"], smallest={"least": "id"})
+    if parts == 2:
+        made = GramIndex.build(index.where("id < 5"), [], ["h"], {"least": "id"}) | GramIndex.build(index.where("id >= 5"), [], ["h"], {"least": "id"})
+    got = {r["_n0"]: (r["first"], r["hit"]) for r in find_containing(
+        probe, made, [], ["n"], {"first": (AGG_MIN, "least"), "hit": (AGG_ANY, "")}).collect()}
     want = {}
     for n in NEEDLES:
         if n is None:
@@ -44,12 +53,29 @@ def test_contains_lookup_equals_brute_force(spark):
     assert got == want
 
 
-def test_contains_lookup_with_key_and_two_needles(spark):
+def test_lookup_with_key_and_two_needles(spark):
     probe = spark.createDataFrame([("k1", "ac", " "), ("k1", "", "main"), ("k2", "acme", ""), ("k3", "", "")],
                                   "k string, a string, b string")
     index = spark.createDataFrame([("k1", "Acme", "1 Main St", 10), ("k1", "Bolt", "Main", 11),
                                    ("k2", "Acme", None, 12), ("k3", "x", "y", 13)],
                                   "k string, ha string, hb string, id long")
-    rows = contains_lookup(probe, index, ["k"], [("a", "ha"), ("b", "hb")], {"m": (AGG_MIN, "id")}).collect()
+    made = GramIndex.build(index, ["k"], ["ha", "hb"], smallest={"least": "id"})
+    rows = find_containing(probe, made, ["k"], ["a", "b"], {"m": (AGG_MIN, "least")}).collect()
     got = sorted((r["k"], r["_n0"], r["_n1"], r["m"]) for r in rows)
     assert got == [("k1", "", "main", 10), ("k1", "ac", " ", 10), ("k3", "", "", 13)]
+
+
+def test_a_stored_index_is_built_once_for_each_state(spark, small_dir, tmp_path):
+    start = Tables(spark, str(tmp_path))
+    leads = Tables(spark, small_dir)["unqualified_leads"]
+    path = start.paths("unqualified_leads")[0]
+    leads.write.parquet(path)
+
+    def built():
+        text_index(start, LEAD_NAMES)
+        return {n for n in list_names(spark, os.path.join(shared_dir(spark), "kept")) if n.startswith("lead_names")}
+
+    before = built()
+    assert built() == before
+    leads.limit(5).write.mode("append").parquet(path)
+    assert len(built() - before) == 1

@@ -78,8 +78,8 @@ def test_pages_that_land_late_are_ingested_once(spark, small_dir):
         assert ids.count() == ids.distinct().count() > 0
 
 
-def test_streamed_ingestion_in_batches_equals_one_sweep(spark, small_dir):
-    from fleetcrm.plans.ingest import ingest_sweep
+def test_streamed_ingestion_in_batches_equals_one_batch(spark, small_dir):
+    from fleetcrm.plans.ingest import ingest_all_runs
     from fleetcrm.streaming.ingest import run_ingest
 
     split = _split(spark, small_dir, "place_pages", 3)
@@ -93,5 +93,5 @@ def test_streamed_ingestion_in_batches_equals_one_sweep(spark, small_dir):
     for f in files:
         shutil.copy(os.path.join(split, "place_pages.parquet", f), os.path.join(landing, "place_pages.parquet", f))
         streamed = run_ingest(spark, landing, out, max_files=1)
-    batch = ingest_sweep(spark, small_dir)
+    batch = ingest_all_runs(spark, small_dir)
     assert spark_rows(streamed) == spark_rows(batch)
