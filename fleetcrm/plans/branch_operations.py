@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcrm.operators import migration as mg
+from fleetcrm.operators.dependents import dependents, links_of
 from fleetcrm.operators.keys import assign_dense_ids, max_key, remap
 from fleetcrm.plans.migration import MIGRATION_CTE, OLD_BRANCH
 from fleetcrm.session import run_dir
-from fleetcrm.sources.tables import Tables, write_snapshot
+from fleetcrm.sources.tables import Tables, read_snapshot, write_snapshot
+
+# The tables whose rows can hang on a branch, with what names a row's entity, and its key.
+HOLDS = {
+    "service_addresses": ("'address'", "in_customer_address_id"), "customer_contacts": ("'contact'", "in_customer_contact_id"),
+    "quote_line_items": ("'line'", "id"), "field_operations": ("kind", "id"), "account_activity": ("kind", "activity_id"),
+}
 
 BRANCH_TRANSFER_PREVIEW_SQL = """WITH moving AS (
   SELECT in_customer_address_id AS address_id, in_location_id FROM service_addresses
@@ -110,3 +118,82 @@ def migrate_operations(spark: SparkSession, folder: str) -> DataFrame:
     parent = F.when(F.col("kind") == "route", F.col("truck_id")).when(F.col("kind") == "upsell", F.col("quote_service_address_line_item_id")) \
         .otherwise(F.col("service_address_id"))
     return copies.select(F.col("kind").alias("entity"), "old_id", F.col("id").alias("new_id"), parent.alias("parent_id"), "route_id")
+
+
+BRANCH_DEPENDENTS_SQL = """WITH RECURSIVE links(parent, parent_id, entity, id) AS (
+  SELECT 'address', in_customer_address_id, 'contact', in_customer_contact_id FROM customer_contacts
+  UNION ALL SELECT 'address', service_address_id, kind, id FROM field_operations WHERE kind IN ('visit', 'link')
+  UNION ALL SELECT 'visit', skipped_schedule_id, kind, id FROM field_operations WHERE kind = 'visit'
+  UNION ALL SELECT 'contact', in_customer_contact_id, kind, id FROM field_operations WHERE kind = 'link'
+  UNION ALL SELECT 'line', quote_service_address_line_item_id, kind, id FROM field_operations WHERE kind = 'upsell'
+  UNION ALL SELECT 'line', alternative_for_quote_service_address_line_item, 'line', id FROM quote_line_items
+  UNION ALL SELECT 'address', service_address_id, 'quote', quote_id FROM quote_line_items
+  UNION ALL SELECT 'quote', quote_id, 'line', id FROM quote_line_items),
+found(entity, id) AS (
+  (SELECT 'address', in_customer_address_id FROM service_addresses WHERE in_location_id = 14
+   UNION ALL SELECT 'contact', in_customer_contact_id FROM customer_contacts WHERE in_location_id = 14
+   UNION ALL SELECT kind, id FROM field_operations WHERE kind IN ('truck', 'route') AND in_location_id = 14
+   UNION ALL SELECT kind, activity_id FROM account_activity WHERE kind = 'task' AND st_location = '14'
+   UNION ALL SELECT kind, activity_id FROM account_activity WHERE kind IN ('note', 'change', 'document')
+     AND in_customer_id IN (SELECT in_customer_id FROM customer_accounts WHERE in_location_id = 14))
+  UNION SELECT l.entity, l.id FROM found f JOIN links l ON l.parent = f.entity AND l.parent_id = f.id)
+SELECT entity, id FROM found WHERE entity <> 'quote'"""
+
+
+def hanging_on(t: Tables, location: int) -> DataFrame:
+    """Every row (``entity``, ``id``) that belongs to a branch or refers to such a row, directly or through others.
+
+    A quote with a site at one of the addresses goes as a whole, so quotes take part as a step between addresses and lines.
+    """
+    addresses, contacts, lines, operations, activity = (t[name] for name in HOLDS)
+    here = F.col("in_location_id") == location
+    customers = t["customer_accounts"].where(here).select("in_customer_id")
+    start = [
+        addresses.where(here).select(F.lit("address").alias("entity"), F.col("in_customer_address_id").alias("id")),
+        contacts.where(here).select(F.lit("contact"), "in_customer_contact_id"),
+        operations.where(here & F.col("kind").isin("truck", "route")).select("kind", "id"),
+        activity.where((F.col("kind") == "task") & (F.col("st_location") == str(location))).select("kind", "activity_id"),
+        activity.where(F.col("kind").isin("note", "change", "document")).join(customers, "in_customer_id", "left_semi").select("kind", "activity_id"),
+    ]
+
+    def of_kind(kind: str, **references: str) -> DataFrame:
+        return links_of(operations.where(F.col("kind") == kind), kind, "id", references)
+
+    links = [
+        links_of(contacts, "contact", "in_customer_contact_id", {"in_customer_address_id": "address"}),
+        of_kind("visit", service_address_id="address", skipped_schedule_id="visit"),
+        of_kind("link", service_address_id="address", in_customer_contact_id="contact"),
+        of_kind("upsell", quote_service_address_line_item_id="line"),
+        links_of(lines, "quote", "quote_id", {"service_address_id": "address"}),
+        links_of(lines, "line", "id", {"quote_id": "quote", "alternative_for_quote_service_address_line_item": "line"}),
+    ]
+    return dependents(reduce(DataFrame.union, start), reduce(DataFrame.unionByName, links)).where("entity != 'quote'")
+
+
+def branch_dependents(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything that closing the busiest branch would remove."""
+    return hanging_on(Tables(spark, folder), OLD_BRANCH)
+
+
+def purged(t: Tables, location: int) -> dict[str, DataFrame]:
+    """The tables without what hangs on a branch. Its customers stay, switched off."""
+    gone = hanging_on(t, location)
+    customers = t["customer_accounts"]
+    off = F.when(F.col("in_location_id") == location, 1).otherwise(F.col("flg_is_active"))
+    left = {"customer_accounts": customers.withColumn("flg_is_active", off)}
+    for name, (entity, key) in HOLDS.items():
+        keyed = t[name].withColumn("_entity", F.expr(entity))
+        left[name] = keyed.join(gone, (keyed["_entity"] == gone["entity"]) & (keyed[key] == gone["id"]), "left_anti").drop("_entity")
+    return left
+
+
+def purge_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes a branch: writes every table without the rows that hang on it and returns the row counts before and after."""
+    t = Tables(spark, folder)
+    out = run_dir(spark, "purge_location")
+    counts = []
+    for name, table in purged(t, OLD_BRANCH).items():
+        write_snapshot(table, out, name)
+        before, after = (rows.agg(F.count("*")).scalar() for rows in (t[name], read_snapshot(spark, out, name)))
+        counts.append(spark.range(1).select(F.lit(name).alias("table_name"), before.alias("before"), after.alias("after")))
+    return reduce(DataFrame.unionByName, counts)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcrm.functions.columns import dedup_phone
 from fleetcrm.operators import campaigns as cp
+from fleetcrm.operators import quota
 from fleetcrm.plans.graphs import customer_phones
 from fleetcrm.plans.ingest import run_decisions
 from fleetcrm.sources import place_pages as pp
@@ -23,6 +24,14 @@ API_CAPS = [
 ]
 
 
+def cap_of_month(caps: list[tuple[dt.date, int]]) -> Column:
+    """The cap in force in the column ``month``."""
+    cap = F.lit(None).cast("bigint")
+    for since, limit in sorted(caps):
+        cap = F.when(F.col("month") >= F.lit(since), F.lit(limit).cast("bigint")).otherwise(cap)
+    return cap
+
+
 def cap_breaches(usage: DataFrame, caps: list[tuple[dt.date, int]], first: dt.date, last: dt.date) -> DataFrame:
     """Per month, when usage reached the cap then in force and how many requests came after that moment.
 
@@ -36,9 +45,7 @@ def cap_breaches(usage: DataFrame, caps: list[tuple[dt.date, int]], first: dt.da
     minutes = moments.groupBy("month", "minute").agg(F.sum("n").alias("n")).select(
         "month", "minute", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
     used = F.col("earlier") + F.sum("n").over(Window.partitionBy("month", "minute").orderBy("at"))
-    cap = F.lit(None).cast("bigint")
-    for since, limit in sorted(caps):
-        cap = F.when(F.col("month") >= F.lit(since), F.lit(limit).cast("bigint")).otherwise(cap)
+    cap = cap_of_month(caps)
     reached = moments.join(minutes, ["month", "minute"]).select("month", "at", used.alias("used")).where(F.col("used") >= cap) \
         .groupBy("month").agg(F.min(F.struct("at", "used")).alias("hit"))
     return cp.monthly_usage(usage, first, last).join(reached, "month", "left").select(
@@ -127,3 +134,15 @@ def campaign_return(spark: SparkSession, folder: str) -> DataFrame:
 
     return costs.join(found, "id", "left").join(value, "id", "left").select(
         "id", "requests", filled("leads", "bigint"), filled("converted", "bigint"), filled("customers", "bigint"), filled("invoiced", "decimal(18,2)"))
+
+
+def replay_quota(spark: SparkSession, folder: str) -> DataFrame:
+    """Which past search runs the campaigns' request limits and the monthly API cap would have let through, had they been
+    enforced from the start. The other app's requests count for the month; runs of unknown campaigns are left out."""
+    t = Tables(spark, folder)
+    pages = pp.counted_pages(t["place_pages"])
+    started = pages.where("page_no = 1").select("run_id", F.col("fetched_at").alias("at"))
+    limits = t.cols("leadgen_campaigns", "id", "lead_amount").withColumnRenamed("id", "campaign_id")
+    runs = cp.costs_of(pages).select("run_id", "campaign_id", "cost").join(started, "run_id").join(limits, "campaign_id")
+    others = t["api_usage_log"].where(F.col("app") != cp.LEADGEN_APP).select(F.col("dt_acquired").alias("at"), F.col("api_requests").alias("n"))
+    return quota.replay_quota(runs, others, cap_of_month(API_CAPS))
