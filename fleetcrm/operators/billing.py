@@ -11,9 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcrm.operators.payments import form_value
-
-MONEY = "decimal(18,2)"
+from fleetcrm.operators.payments import MONEY, form_value
 
 # Column name and the first and last number of days late it takes; None is open.
 AGE_BUCKETS = [("not_due", None, 0), ("days_1_30", 1, 30), ("days_31_60", 31, 60), ("days_61_90", 61, 90), ("over_90", 91, None)]

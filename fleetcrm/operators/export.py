@@ -64,35 +64,6 @@ def quote_payloads(line_items: DataFrame, customers: DataFrame, addresses: DataF
     ), JSON_OPTS).alias("payload"))
 
 
-RESPONSE_SCHEMA = "struct<data:struct<id:string>,error:string>"
-
-
-def apply_external_ids(customers: DataFrame, line_items: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
-    """Stores each response's ``data.id`` on its customer or quote.
-
-    ``responses`` has ``entity`` ('customer' or 'quote'), ``entity_id`` and
-    the raw JSON ``body``. A response without an id leaves the stored value
-    and is reported with the step that failed: 'customer' when the customer
-    document was refused (the quote is then not sent), 'quote' otherwise.
-    Returns the new ``customer_accounts`` and ``quote_line_items`` and the
-    ``report``.
-    """
-    parsed = responses.select("entity", "entity_id", F.from_json("body", RESPONSE_SCHEMA).alias("r")).select(
-        "entity", "entity_id", F.col("r.data.id").alias("new_id"), F.col("r.error").alias("error"))
-    ok = parsed.where(F.col("new_id").isNotNull() & (F.col("new_id") != ""))
-    cust_ids = ok.where(F.col("entity") == "customer").groupBy(F.col("entity_id").alias("in_customer_id")) \
-        .agg(F.max("new_id").alias("_new"))
-    quote_ids = ok.where(F.col("entity") == "quote").groupBy(F.col("entity_id").alias("quote_id")) \
-        .agg(F.max("new_id").alias("_new"))
-    new_customers = customers.join(cust_ids, "in_customer_id", "left").withColumn(
-        "external_id", F.coalesce("_new", "external_id")).select(*customers.columns)
-    new_lines = line_items.join(quote_ids, "quote_id", "left").withColumn(
-        "external_id", F.coalesce("_new", "external_id")).select(*line_items.columns)
-    report = parsed.where(F.col("new_id").isNull() | (F.col("new_id") == "")).select(
-        F.col("entity").alias("failed_step"), "entity_id", "error")
-    return {"customer_accounts": new_customers, "quote_line_items": new_lines, "report": report}
-
-
 def answered_id(body: Column | str) -> Column:
     """``data.id`` of a JSON answer if it is a number or a text other than ''; else NULL, also for text that isn't JSON."""
     found = F.try_variant_get(F.try_parse_json(body), "$.data.id", "variant")
@@ -100,6 +71,28 @@ def answered_id(body: Column | str) -> Column:
     return F.when(usable, F.nullif(F.try_variant_get(found, "$", "string"), F.lit("")))
 
 
+def apply_external_ids(customers: DataFrame, line_items: DataFrame, answers: DataFrame) -> dict[str, DataFrame]:
+    """Stores the id that the scheduling service last gave each customer or quote.
+
+    ``answers`` has ``activity_id``, ``dt_created``, ``st_type`` ('customer' or 'quote'), ``in_customer_id``, ``quote_id`` and
+    the body ``st_text``. An answer without a usable id changes nothing; a record that never got one is in the ``report``
+    with the step that failed, its attempts and the last body. Returns also the new ``customer_accounts`` and
+    ``quote_line_items``.
+    """
+    when = F.struct(F.col("dt_created").isNotNull(), "dt_created", "activity_id")
+    entity_id = F.when(F.col("st_type") == "quote", F.col("quote_id")).otherwise(F.col("in_customer_id"))
+    new_id = answered_id("st_text")
+    last = answers.groupBy(F.col("st_type").alias("step"), entity_id.alias("entity_id")).agg(
+        F.max_by(new_id, F.when(new_id.isNotNull(), when)).alias("new_id"), F.count("*").alias("attempts"), F.max_by("st_text", when).alias("last_answer"))
+
+    def stored(rows: DataFrame, step: str, key: str) -> DataFrame:
+        ids = last.where((F.col("step") == step) & F.col("new_id").isNotNull()).select(F.col("entity_id").alias(key), "new_id")
+        return rows.join(ids, key, "left").withColumn("external_id", F.coalesce("new_id", "external_id")).select(*rows.columns)
+
+    return {"customer_accounts": stored(customers, "customer", "in_customer_id"), "quote_line_items": stored(line_items, "quote", "quote_id"),
+            "report": last.where("new_id is null").select(F.col("step").alias("failed_step"), "entity_id", "attempts", "last_answer")}
+
+
 def export_backlog(line_items: DataFrame, customers: DataFrame, answers: DataFrame) -> DataFrame:
     """Quotes without an id from the scheduling service, with the step each is stuck at and the attempts made there.
 

@@ -209,119 +209,15 @@ def move_to(df: DataFrame, key: str, ids: DataFrame, new: Column | int) -> DataF
     ).drop("_move").select(*df.columns)
 
 
-def copy_contact_links(links: DataFrame, address_map: DataFrame) -> DataFrame:
-    """Copies contact-to-address links of published address copies: the new
-    address, the same contact, and ``old_id`` holding the contact id."""
-    pub = address_map.where("published").select(F.col("old_id").alias("in_customer_address_id"),
-                                                 F.col("new_id").alias("_new_address"))
-    return links.join(pub, "in_customer_address_id").select(
-        *[F.col("_new_address").alias(c) if c == "in_customer_address_id" else
-          F.col("in_customer_contacts_id").alias(c) if c == "old_id" else F.col(c) for c in links.columns])
-
-
-@dataclass
-class FleetCopy:
-    truck_map: DataFrame    # old_id, new_id
-    route_map: DataFrame    # old_id, new_id
-    trucks: DataFrame
-    routes: DataFrame
-
-
-def copy_fleet(trucks: DataFrame, routes: DataFrame, old: int, new: Column | int) -> FleetCopy:
-    """Copies every truck and route of branch ``old`` (deleted ones too) to
-    ``new`` under new ids; a copied route points at the copy of its truck,
-    or NULL when its truck was not copied."""
-    new_c = new if isinstance(new, Column) else F.lit(new)
-    t = assign_dense_ids(trucks.where(F.col("in_location_id") == old), ["in_truck_id"],
-                         max_key(trucks, "in_truck_id"), "_new")
-    truck_map = materialize(t.select(F.col("in_truck_id").alias("old_id"), F.col("_new").alias("new_id")))
-    r = assign_dense_ids(routes.where(F.col("in_location_id") == old), ["in_route_id"],
-                         max_key(routes, "in_route_id"), "_new")
-    r = r.withColumn("_truck", F.col("in_truck_id"))
-    r = remap(r, "_truck", truck_map)
-    route_map = materialize(r.select(F.col("in_route_id").alias("old_id"), F.col("_new").alias("new_id")))
-    new_trucks = t.select(*[F.col("_new").alias(c) if c == "in_truck_id" else
-                            F.col("in_truck_id").alias(c) if c == "old_id" else
-                            new_c.cast("bigint").alias(c) if c == "in_location_id" else F.col(c)
-                            for c in trucks.columns])
-    new_routes = r.select(*[F.col("_new").alias(c) if c == "in_route_id" else
-                            F.col("in_route_id").alias(c) if c == "old_id" else
-                            F.col("_truck").alias(c) if c == "in_truck_id" else
-                            new_c.cast("bigint").alias(c) if c == "in_location_id" else F.col(c)
-                            for c in routes.columns])
-    return FleetCopy(truck_map, route_map, new_trucks, new_routes)
-
-
-def copy_schedules(schedules: DataFrame, address_map: DataFrame, route_map: DataFrame) -> DataFrame:
-    """Copies the visits of published address copies under new ids: the
-    address is remapped, and so is the route, which becomes NULL when it was
-    not copied (a route of another branch)."""
-    pub = address_map.where("published").select(F.col("old_id").alias("service_address_id"),
-                                                 F.col("new_id").alias("_address"))
-    picked = schedules.join(pub, "service_address_id")
-    ranked = assign_dense_ids(picked, ["id"], max_key(schedules, "id"), "_new")
-    routed = remap(ranked, "route_id", route_map)
-    replace = {"id": F.col("_new"), "service_address_id": F.col("_address")}
-    return routed.select(*[replace.get(c, F.col(c)).alias(c) for c in schedules.columns])
-
-
-def copy_records(records: DataFrame, key: str, customer_col: str, customer_map: DataFrame) -> DataFrame:
-    """Copies the rows of copied customers (histories, documents, tasks)
-    under new ids, pointing at the customer copy; ``old_id`` keeps the source id."""
-    cmap = customer_map.select(F.col("old_id").alias(customer_col), F.col("new_id").alias("_customer"))
-    picked = records.join(cmap, customer_col)
-    ranked = assign_dense_ids(picked, [key], max_key(records, key), "_new")
-    replace = {key: F.col("_new"), customer_col: F.col("_customer"), "old_id": F.col(key)}
-    return ranked.select(*[replace.get(c, F.col(c)).alias(c) for c in records.columns])
-
-
-def purge_location(tables: dict[str, DataFrame], location: int) -> dict[str, DataFrame]:
-    """Cascade delete of a branch: its service addresses and contacts, every
-    line of a quote with a site at one of these addresses, and (when present)
-    the links and visits of the addresses, the branch's trucks, routes and
-    tasks, and its customers' histories and documents. Histories and documents follow the customer's home branch;
-    those customers are kept but deactivated. Returns the new tables."""
-    customers = tables["customer_accounts"]
-    addresses = tables["service_addresses"]
-    home_here = customers.where(F.col("in_location_id") == location).select("in_customer_id")
-    gone_addr = addresses.where(F.col("in_location_id") == location).select("in_customer_address_id")
-    lines = tables["quote_line_items"]
-    gone_quotes = lines.join(
-        gone_addr, lines["service_address_id"] == gone_addr["in_customer_address_id"], "left_semi").select("quote_id").distinct()
-    out = {
-        "customer_accounts": customers.join(home_here.withColumn("_home", F.lit(True)), "in_customer_id", "left")
-        .withColumn("flg_is_active", F.when(F.col("_home"), F.lit(1)).otherwise(F.col("flg_is_active")))
-        .select(*customers.columns),
-        "service_addresses": addresses.join(gone_addr, "in_customer_address_id", "left_anti"),
-        "customer_contacts": tables["customer_contacts"].where(
-            ~F.coalesce(F.col("in_location_id") == location, F.lit(False))),
-        "quote_line_items": lines.join(gone_quotes, "quote_id", "left_anti"),
-    }
-    optional = {
-        "contact_address_links": ("in_customer_address_id", gone_addr),
-        "schedules": ("service_address_id", gone_addr.select(F.col("in_customer_address_id").alias("service_address_id"))),
-        "customer_histories": ("in_customer_id", home_here),
-        "customer_documents": ("customer_id", home_here.select(F.col("in_customer_id").alias("customer_id"))),
-    }
-    for name, (col, gone) in optional.items():
-        if name in tables:
-            gone_keys = gone.select(F.col(gone.columns[0]).alias(col))
-            out[name] = tables[name].join(gone_keys, col, "left_anti")
-    for name in ("trucks", "routes", "tasks"):
-        if name in tables:
-            out[name] = tables[name].where(~F.coalesce(F.col("in_location_id") == location, F.lit(False)))
-    return out
-
-
-def copy_children(child: DataFrame, key: str, fk: str, parent_map: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Copies the rows of ``child`` whose ``fk`` is a copied parent (for
-    example the upsells of copied line items): new ids after the largest
-    ``key`` in old-id order, ``fk`` remapped to the parent copy, ``old_id``
-    (when the table has one) keeping the source id. Returns the copies and
-    the key map."""
-    pm = parent_map.select(F.col("old_id").alias(fk), F.col("new_id").alias("_parent"))
-    picked = child.join(pm, fk)
-    ranked = assign_dense_ids(picked, [key], max_key(child, key), "_new")
-    key_map = materialize(ranked.select(F.col(key).alias("old_id"), F.col("_new").alias("new_id")))
-    replace = {key: F.col("_new"), fk: F.col("_parent"), "old_id": F.col(key)}
-    return ranked.select(*[replace.get(c, F.col(c)).alias(c) for c in child.columns]), key_map
+#: What the records of a customer are: histories, documents and tasks.
+RECORD_KINDS = ("note", "change", "document", "task")
+
+
+def copy_records(activity: DataFrame, customer_map: DataFrame) -> DataFrame:
+    """Copies the records of copied customers under new ids after the largest, in order of the old ones, pointing at the
+    customer's copy; ``old_id`` keeps the source id."""
+    keys = customer_map.select(F.col("old_id").alias("in_customer_id"), F.col("new_id").alias("_customer"))
+    picked = activity.where(F.col("kind").isin(*RECORD_KINDS)).join(keys, "in_customer_id")
+    ranked = assign_dense_ids(picked, ["activity_id"], max_key(activity, "activity_id"), "_new")
+    replace = {"activity_id": F.col("_new"), "in_customer_id": F.col("_customer")}
+    return ranked.select(*[replace.get(c, F.col(c)).alias(c) for c in activity.columns], F.col("activity_id").alias("old_id"))

@@ -1,8 +1,8 @@
 """Card payments against invoices: allocations, gateway outcomes, receipts,
 the payment ledger and the daily payment report.
 
-A payment request pays one or more invoices; the gateway answers each
-charge with a form-encoded body. Charging itself is outside Spark (a retried
+The payment log holds requests that pay one or more invoices, the gateway's
+form-encoded answers, and postings. Charging itself is outside Spark (a retried
 task would charge twice); these operators read what the gateway answered.
 No security code appears in any schema, and cards appear only as the last
 four digits behind asterisks.
@@ -12,19 +12,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcrm.functions.columns import wall_time
 from fleetcrm.operators.keys import assign_dense_ids, max_key
 
+MONEY = "decimal(18,2)"
 INVOICE_PREFIX = "FC"
 INVOICE_OFFSET = 1000
 RECEIPT_MASK = "************"
 PAGE_MASK = "****"
 TRANSACTION_TYPE = "SALE"
 REPORT_TIME = "M/d/yy H:mm"
-REPORT_NAME_DATE = "M-d-yy"
 
 
 def invoice_number(invoice_id: str | Column = "invoice_id") -> Column:
@@ -32,13 +31,12 @@ def invoice_number(invoice_id: str | Column = "invoice_id") -> Column:
     return F.concat(F.lit(INVOICE_PREFIX), (c + INVOICE_OFFSET).cast("string"))
 
 
-def explode_allocations(requests: DataFrame) -> DataFrame:
-    """One row per invoice-amount entry of each multi-invoice request, keeping
-    its position; entries with a non-positive amount or invoice id are skipped."""
-    return requests.select(
-        "request_id", "customer_id", F.posexplode("m_amount").alias("pos", "a")
-    ).select("request_id", "customer_id", "pos", F.col("a.invoice_id").alias("invoice_id"),
-             F.col("a.amount").alias("amount")).where((F.col("amount") > 0) & (F.col("invoice_id") > 0))
+def allocations(log: DataFrame) -> DataFrame:
+    """What card payment requests ask for: one row per invoice paid, numbered within its request. Entries without an
+    invoice or with an amount of 0 or less are skipped."""
+    place = F.row_number().over(Window.partitionBy("request_id").orderBy("entry_id"))
+    return log.where("kind = 'request' and amount > 0 and invoice_id > 0").select(
+        "entry_id", "request_id", place.alias("pos"), "customer_id", "invoice_id", "amount", "card_name", "card_last4", "card_month", "card_year", "email")
 
 
 def form_value(body: Column, key: str) -> Column:
@@ -55,130 +53,126 @@ def form_value(body: Column, key: str) -> Column:
     return F.coalesce(F.try_url_decode(hit), hit)
 
 
-def decode_gateway_log(responses: DataFrame) -> DataFrame:
-    """Approval value, card brand and transaction id of each gateway body;
-    a repeated key keeps its last value."""
+def gateway_answers(log: DataFrame) -> DataFrame:
+    """The gateway's answers to charge attempts, decoded; a repeated key keeps its last value. Approved only when the
+    approval value is exactly '1'."""
     body = F.col("body")
-    return responses.select(
-        "request_id", "invoice_id",
-        form_value(body, "transaction_approved").alias("transaction_approved"),
-        form_value(body, "card_brand").alias("card_brand"),
-        form_value(body, "transaction_id").alias("transaction_id"),
-    )
-
-
-def classify_payments(attempts: DataFrame) -> DataFrame:
-    """Approved only when the approval value is exactly '1'; every other
-    attempt, a missing answer included, gets a decline message."""
-    approved = F.col("transaction_approved").eqNullSafe(F.lit("1"))
-    return attempts.withColumn("approved", approved).withColumn(
-        "decline_message",
-        F.when(~approved, F.concat(F.lit("Payment for invoice "), invoice_number(), F.lit(" declined"))))
-
-
-def invoice_view(invoices: DataFrame, terms: DataFrame, unit_names: DataFrame, branches: DataFrame,
-                 extra_paid: DataFrame | None = None, legacy_cutoff: int = 0) -> DataFrame:
-    """Approved invoices with amount paid (plus any extra paid now), branch
-    city, term title, unit names in listed order, billing email and whether
-    the invoice uses the legacy layout (``invoice_id <= legacy_cutoff``).
-    An invoice without a customer yields nothing."""
-    inv = invoices.where(F.col("approved") & F.col("customer_id").isNotNull())
-    units = inv.select("invoice_id", F.posexplode("unit_type_ids").alias("pos", "unit_id")) \
-        .join(unit_names.select(F.col("id").alias("unit_id"), F.col("name").alias("unit_name")), "unit_id") \
-        .groupBy("invoice_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "unit_name"))),
-                                               lambda s: s["unit_name"]).alias("unit_names"))
-    out = inv.join(units, "invoice_id", "left") \
-        .join(terms.select(F.col("id").alias("term_id"), F.col("title").alias("term_title")), "term_id", "left") \
-        .join(branches.select(F.col("in_location_id").alias("location_id"), F.col("st_city").alias("location")),
-              "location_id", "left")
-    if extra_paid is not None:
-        extra = extra_paid.groupBy("invoice_id").agg(F.sum("amount").alias("_extra"))
-        out = out.join(extra, "invoice_id", "left")
-    else:
-        out = out.withColumn("_extra", F.lit(None).cast("decimal(18,2)"))
-    return out.select(
-        "invoice_id", invoice_number().alias("invoice_number"), "customer_id", "location_id", "location",
-        "term_id", "term_title", F.coalesce("unit_names", F.array().cast("array<string>")).alias("unit_names"),
-        "total", (F.col("paid") + F.coalesce("_extra", F.lit(0))).cast("decimal(18,2)").alias("paid"),
-        "billing_email", (F.col("invoice_id") <= legacy_cutoff).alias("legacy_layout"),
-    )
-
-
-def build_receipts(approved: DataFrame) -> DataFrame:
-    """Receipt fields per approved charge: invoice number, masked card for the
+    return log.where("kind = 'answer'").select(
+        "entry_id", "request_id", "invoice_id", "amount", "logged_at",
+        form_value(body, "transaction_approved").eqNullSafe(F.lit("1")).alias("approved"),
+        form_value(body, "card_brand").alias("card_brand"), F.coalesce(form_value(body, "transaction_id"), F.lit("")).alias("transaction_id"),
+        form_value(body, "error_message").alias("error_message"))
+
+
+def charges(answers: DataFrame) -> DataFrame:
+    """Approved charges. Answers with one transaction id about one invoice of a request are one charge, however often they
+    landed; the entry that was logged first counts."""
+    first = F.min_by(F.struct("entry_id", "amount", "card_brand", "logged_at"), "entry_id").alias("first")
+    return answers.where("approved").groupBy("request_id", "invoice_id", "transaction_id").agg(first) \
+        .select("request_id", "invoice_id", "transaction_id", "first.*")
+
+
+def settle(asked: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per invoice of a request (NULL is a value like any other): the amount first ``requested``, the number of
+    ``charges`` and their sum ``charged``, and ``status``: approved with a charge, else declined with an answer, else
+    unanswered. Repeated answers and their order make no difference."""
+    events = asked.select("request_id", "invoice_id", F.struct("entry_id", "amount").alias("asked")) \
+        .unionByName(answers.select("request_id", "invoice_id", F.lit(True).alias("answered")), allowMissingColumns=True) \
+        .unionByName(charges(answers).select("request_id", "invoice_id", F.col("amount").alias("charge")), allowMissingColumns=True)
+    status = F.when(F.col("charges") > 0, "approved").when(F.col("answered"), "declined").otherwise("unanswered")
+    return events.groupBy("request_id", "invoice_id").agg(
+        F.min("asked")["amount"].alias("requested"), F.count("charge").alias("charges"),
+        F.coalesce(F.sum("charge"), F.lit(0)).cast(MONEY).alias("charged"), F.max("answered").alias("answered"),
+    ).withColumn("status", status).drop("answered")
+
+
+def classify_payments(asked: DataFrame, answers: DataFrame) -> DataFrame:
+    """Every allocation with its outcome; all but the approved ones, those without an answer included, get a decline
+    message."""
+    outcome = settle(asked, answers).select("request_id", "invoice_id", "status")
+    approved = F.col("status") == "approved"
+    return asked.join(outcome, ["request_id", "invoice_id"]).select(
+        "request_id", "pos", "customer_id", "invoice_id", "amount", "status",
+        F.when(~approved, F.concat(F.lit("Payment for invoice "), invoice_number(), F.lit(" declined"))).alias("decline_message"))
+
+
+def with_problems(charged: DataFrame, asked: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Charges with the ``customer_id`` who paid and a ``problem``: ``unknown invoice``, ``other customer`` (the invoice is
+    somebody else's) or ``no request``; NULL if the charge can be posted."""
+    who = asked.groupBy("request_id", "invoice_id").agg(F.min_by(F.struct("customer_id", "card_name", "card_last4", "card_month", "card_year", "email"), "entry_id").alias("who"))
+    owners = invoices.select("invoice_id", F.col("customer_id").alias("_owner"), F.lit(True).alias("_known"))
+    known = charged.join(who, ["request_id", "invoice_id"], "left").join(owners, "invoice_id", "left")
+    problem = F.when(F.col("_known").isNull(), "unknown invoice").when(F.col("who").isNull(), "no request") \
+        .when(~F.coalesce(F.col("_owner") == F.col("who.customer_id"), F.lit(False)), "other customer")
+    return known.select(*charged.columns, "who.*", problem.alias("problem"))
+
+
+def invoice_view(invoices: DataFrame, log: DataFrame, branches: DataFrame, legacy_cutoff: int = 0) -> DataFrame:
+    """Approved invoices with the amount paid, branch city, payment term, distinct unit names in listed order, billing
+    email and whether the invoice uses the legacy layout (``invoice_id <= legacy_cutoff``). An invoice without a customer
+    yields nothing."""
+    paid = log.where("kind = 'posting'").groupBy("invoice_id").agg(F.sum("amount").alias("paid"))
+    cities = branches.select(F.col("in_location_id").alias("location_id"), F.col("st_city").alias("location"))
+    names = F.array_distinct(F.filter(F.transform("unit_types", lambda u: u["title"]), lambda name: name.isNotNull()))
+    return invoices.where("is_approved = 1 and customer_id <> 0").join(paid, "invoice_id", "left").join(cities, "location_id", "left").select(
+        "invoice_id", invoice_number().alias("invoice_number"), "customer_id", "location_id", "location", "term_title", names.alias("unit_names"),
+        F.col("amount").alias("total"), F.coalesce("paid", F.lit(0)).cast(MONEY).alias("paid"), "billing_email",
+        (F.col("invoice_id") <= legacy_cutoff).alias("legacy_layout"))
+
+
+def build_receipts(charged: DataFrame) -> DataFrame:
+    """Receipt fields per charge: invoice number, masked card for the
     receipt and for the page, expiry as ``MMyy``, type, subject and time."""
-    expiry = F.date_format(F.make_date(F.col("ccyear"), F.col("ccmonth"), F.lit(1)), "MMyy")
-    return approved.select(
+    return charged.select(
         "request_id", "invoice_id", "customer_id", "amount", "card_brand", "transaction_id",
         invoice_number().alias("invoice_number"),
         F.concat(F.lit(RECEIPT_MASK), F.col("card_last4")).alias("card_num"),
         F.concat(F.lit(PAGE_MASK), F.col("card_last4")).alias("card_display"),
-        expiry.alias("card_expiration"),
+        F.date_format(F.make_date(F.col("card_year"), F.col("card_month"), F.lit(1)), "MMyy").alias("card_expiration"),
         F.lit(TRANSACTION_TYPE).alias("transaction_type"),
         F.concat(F.lit("Transaction Receipt For #"), invoice_number()).alias("subject"),
-        F.col("ccname").alias("name"), "email", "trans_date",
-        F.date_format("trans_date", "yyyy-MM-dd HH:mm:ss").alias("trans_time"),
-    )
-
-
-def post_payments(requests: DataFrame, responses: DataFrame, invoices: DataFrame, ledger: DataFrame,
-                  as_of: dt.datetime) -> dict[str, DataFrame]:
-    """Joins allocations to their gateway outcomes and invoices. Approved
-    charges become ledger rows with new ids after the ledger's largest (in
-    request and position order); declines are returned, and one decline does
-    not stop the other charges of a request. A charge for an unknown invoice or
-    for another customer's is not posted; it stays among the attempts.
-
-    Returns ``attempts`` (every allocation with its outcome), ``payments``
-    (new ledger rows), ``ledger`` (old plus new) and ``declines``.
-    """
-    alloc = explode_allocations(requests)
-    outcome = decode_gateway_log(responses)
-    attempts = classify_payments(alloc.join(outcome, ["request_id", "invoice_id"], "left"))
-    req = requests.select("request_id", "ccname", "email", "card_last4", "ccmonth", "ccyear")
-    inv = invoices.select("invoice_id", F.col("customer_id").alias("_invoice_customer"))
-    ok = attempts.where("approved").join(req, "request_id").join(inv, "invoice_id") \
-        .where(F.col("_invoice_customer").eqNullSafe(F.col("customer_id"))) \
-        .withColumn("trans_date", wall_time(as_of))
-    ok = assign_dense_ids(ok, ["request_id", "pos"], max_key(ledger, "payment_id"), "payment_id")
-    payments = ok.select(
-        "payment_id", "request_id", "pos", "invoice_id", "customer_id",
-        F.col("amount").cast("decimal(18,2)").alias("amount"),
-        invoice_number().alias("description"), F.col("ccname").alias("customer_name"), "card_brand",
-        F.concat(F.lit(RECEIPT_MASK), F.col("card_last4")).alias("card_num"),
-        F.col("transaction_id").alias("trans_id"), "trans_date",
-    )
-    declines = attempts.where(~F.col("approved")).select("request_id", "pos", "invoice_id", "decline_message")
-    new_ledger = ledger.unionByName(payments.drop("request_id", "pos"), allowMissingColumns=True)
-    return {"attempts": attempts, "payments": payments, "ledger": new_ledger, "declines": declines,
-            "receipts": build_receipts(ok)}
-
-
-def payment_confirmations(payments: DataFrame, declines: DataFrame) -> DataFrame:
-    """Per request: the confirmation (ledger) ids of approved charges in input
-    order, comma-joined, and the decline messages in input order."""
-    ok = payments.groupBy("request_id").agg(F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("pos", "payment_id"))), lambda s: s["payment_id"].cast("string")),
-        ",").alias("confirmation_ids"))
-    bad = declines.groupBy("request_id").agg(F.transform(
-        F.array_sort(F.collect_list(F.struct("pos", "decline_message"))), lambda s: s["decline_message"])
-        .alias("declines"))
-    return ok.join(bad, "request_id", "full").select(
-        "request_id", F.coalesce("confirmation_ids", F.lit("")).alias("confirmation_ids"),
-        F.coalesce("declines", F.array().cast("array<string>")).alias("declines"))
-
-
-def payment_report(ledger: DataFrame, day: dt.date) -> DataFrame:
-    """The daily card payment report: authorization time, amount,
-    description and company of the day's payments; no totals."""
-    start = dt.datetime.combine(day, dt.time())
-    return ledger.where((F.col("trans_date") >= wall_time(start))
-                        & (F.col("trans_date") < wall_time(start + dt.timedelta(days=1)))).select(
-        F.date_format("trans_date", REPORT_TIME).alias("AUTHORIZATION_DATE"),
-        F.col("amount").alias("TRANSACTION_AMOUNT"),
-        F.col("description").alias("DESCRIPTION"),
-        F.col("customer_name").alias("COMPANY"),
-    )
+        F.col("card_name").alias("name"), "email", F.date_format("logged_at", "yyyy-MM-dd HH:mm:ss").alias("trans_time"))
+
+
+def post_payments(log: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Every approved charge that the ledger lacks, with a new ``posting_id`` after the log's largest key, in the order the
+    answers were logged. A charge with a ``problem`` isn't posted: its id is NULL. Declines don't hold up other charges."""
+    asked, answers = allocations(log), gateway_answers(log)
+    posted = log.where("kind = 'posting' and trans_id <> ''").select(F.col("trans_id").alias("transaction_id"))
+    found = with_problems(charges(answers).join(posted, "transaction_id", "left_anti"), asked, invoices)
+    numbered = assign_dense_ids(found.where("problem is null"), ["entry_id"], max_key(log, "entry_id"), "posting_id")
+    return numbered.unionByName(found.where("problem is not null"), allowMissingColumns=True)
+
+
+def ledger_rows(posted: DataFrame) -> DataFrame:
+    """Posted charges as rows of the payment log."""
+    return posted.where("posting_id is not null").select(
+        F.col("posting_id").alias("entry_id"), F.lit("posting").alias("kind"), "invoice_id", "amount", "logged_at", "customer_id",
+        F.col("transaction_id").alias("trans_id"))
+
+
+def payment_confirmations(outcomes: DataFrame, charged: DataFrame, log: DataFrame) -> DataFrame:
+    """Per request: the posting ids of its charges in the order of its invoices, comma-joined, and its decline messages.
+    A transaction that was posted twice is confirmed by its first posting."""
+    postings = log.where("kind = 'posting' and trans_id <> ''").groupBy(F.col("trans_id").alias("transaction_id")).agg(F.min("entry_id").alias("posting_id"))
+    ids = charged.join(postings, "transaction_id").select("request_id", "invoice_id", "posting_id")
+
+    def listed(c: str) -> Column:
+        found = F.array_sort(F.collect_set(F.when(F.col(c).isNotNull(), F.struct("pos", c))))
+        return F.transform(found, lambda s: s[c].cast("string"))
+
+    return outcomes.join(ids, ["request_id", "invoice_id"], "left").groupBy("request_id").agg(
+        F.array_join(listed("posting_id"), ",").alias("confirmation_ids"), listed("decline_message").alias("declines"))
+
+
+def payment_report(log: DataFrame, customers: DataFrame, day: dt.date) -> DataFrame:
+    """The daily card payment report: authorization time, amount, description and company of the card payments posted on
+    ``day``; no totals."""
+    names = customers.select(F.col("in_customer_id").alias("customer_id"), F.col("st_company_name").alias("COMPANY"))
+    today = (F.col("logged_at") >= F.lit(day)) & (F.col("logged_at") < F.lit(day + dt.timedelta(days=1)))
+    return log.where("kind = 'posting' and trans_id <> ''").where(today).join(names, "customer_id", "left").select(
+        F.date_format("logged_at", REPORT_TIME).alias("AUTHORIZATION_DATE"), F.col("amount").alias("TRANSACTION_AMOUNT"),
+        invoice_number().alias("DESCRIPTION"), "COMPANY")
 
 
 def write_payment_report(report: DataFrame, folder: str, day: dt.date) -> str:

@@ -1,5 +1,5 @@
 """Small table-level operators shared by the jobs: latest row per key,
-ordered slices, usage-log unions, page concatenation and child selection."""
+ordered slices, usage-log unions and page concatenation."""
 
 from __future__ import annotations
 
@@ -35,13 +35,3 @@ def concat_pages(*pages: DataFrame) -> DataFrame:
     """Landed page sets as one, duplicates kept; ``(run_id, page_no)`` plus
     each result's position give the processing order."""
     return reduce(lambda a, b: a.unionByName(b), pages)
-
-
-def select_children(child: DataFrame, links: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Rows of ``child`` reachable from the given key sets: each
-    ``(child column, keys, key column)`` is a semi join, so a row reachable
-    through several keys appears once."""
-    out = child
-    for col, keys, key_col in links:
-        out = out.join(keys.select(F.col(key_col).alias(col)).distinct(), col, "left_semi")
-    return out

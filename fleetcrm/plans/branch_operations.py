@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetcrm.operators import migration as mg
 from fleetcrm.operators.dependents import dependents, links_of
 from fleetcrm.operators.keys import assign_dense_ids, max_key, remap
-from fleetcrm.plans.migration import MIGRATION_CTE, OLD_BRANCH
+from fleetcrm.plans.migration import COPY_CUSTOMERS_SQL, MIGRATION_CTE, OLD_BRANCH
 from fleetcrm.session import run_dir
 from fleetcrm.sources.tables import Tables, read_snapshot, write_snapshot
 
@@ -100,26 +100,72 @@ def copy_operations(operations: DataFrame, address_map: DataFrame, line_map: Dat
     return linked.withColumnsRenamed({"id": "old_id", "new_id": "id"}).select(*operations.columns, "old_id")
 
 
+def _copied_operations(t: Tables) -> DataFrame:
+    new = mg.newest_branch(t["branches"])
+    addresses = mg.copy_addresses(mg.reset_lineage(t["service_addresses"]), t["customer_accounts"], OLD_BRANCH, new).key_map
+    lines = mg.copy_quote_tree(t["quote_line_items"], addresses).line_map
+    return copy_operations(t["field_operations"], addresses.where("published").select("old_id", "new_id"),
+                           lines.select(F.col("old_line_id").alias("old_id"), F.col("new_line_id").alias("new_id")), OLD_BRANCH, new)
+
+
 def migrate_operations(spark: SparkSession, folder: str) -> DataFrame:
     """Completes a branch migration: trucks, routes, visits, contact links and upsells are copied under new keys and
     written with the originals as a new table."""
     t = Tables(spark, folder)
-    new = mg.newest_branch(t["branches"])
-    addresses = mg.copy_addresses(mg.reset_lineage(t["service_addresses"]), t["customer_accounts"], OLD_BRANCH, new).key_map
-    lines = mg.copy_quote_tree(t["quote_line_items"], addresses).line_map
-    operations = t["field_operations"]
-    copies = copy_operations(operations, addresses.where("published").select("old_id", "new_id"),
-                             lines.select(F.col("old_line_id").alias("old_id"), F.col("new_line_id").alias("new_id")), OLD_BRANCH, new)
     out = run_dir(spark, "migrate_operations")
     path = os.path.join(out, "copies.parquet")
-    copies.write.parquet(path)
+    _copied_operations(t).write.parquet(path)
     copies = spark.read.parquet(path)
-    write_snapshot(operations.unionByName(copies.drop("old_id")), out, "field_operations")
+    write_snapshot(t["field_operations"].unionByName(copies.drop("old_id")), out, "field_operations")
     parent = F.when(F.col("kind") == "route", F.col("truck_id")).when(F.col("kind") == "upsell", F.col("quote_service_address_line_item_id")) \
         .otherwise(F.col("service_address_id"))
     return copies.select(F.col("kind").alias("entity"), "old_id", F.col("id").alias("new_id"), parent.alias("parent_id"), "route_id")
 
 
+COPY_CONTACT_LINKS_SQL = f"""SELECT m.new_id AS id, m.old_id, f.in_customer_contact_id, m.parent_id AS service_address_id, f.st_role
+FROM ({MIGRATE_OPERATIONS_SQL}) m JOIN field_operations f ON f.id = m.old_id WHERE f.kind = 'link'"""
+
+
+def copy_contact_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between contacts and copied addresses, under new keys: same contact, new address."""
+    return _copied_operations(Tables(spark, folder)).where("kind = 'link'").select("id", "old_id", "in_customer_contact_id", "service_address_id", "st_role")
+
+
+COPY_SCHEDULES_SQL = f"""SELECT m.new_id AS id, m.old_id, m.parent_id AS service_address_id, m.route_id, f.service_interval, f.weekdays, f.start_date, f.end_date,
+  f.is_skipped, f.skipped_schedule_id
+FROM ({MIGRATE_OPERATIONS_SQL}) m JOIN field_operations f ON f.id = m.old_id WHERE f.kind = 'visit'"""
+
+
+def copy_schedules(spark: SparkSession, folder: str) -> DataFrame:
+    """Recurring visits of copied addresses, under new keys; a route that isn't copied becomes NULL."""
+    return _copied_operations(Tables(spark, folder)).where("kind = 'visit'").select(
+        "id", "old_id", "service_address_id", "route_id", "service_interval", "weekdays", "start_date", "end_date", "is_skipped", "skipped_schedule_id")
+
+
+COPY_FLEET_SQL = f"""SELECT f.kind, m.new_id AS id, m.old_id, (SELECT max(in_location_id) FROM branches) AS in_location_id, m.parent_id AS truck_id, f.st_title,
+  f.flg_is_active, f.flg_is_delete, f.dt_created
+FROM ({MIGRATE_OPERATIONS_SQL}) m JOIN field_operations f ON f.id = m.old_id WHERE f.kind IN ('truck', 'route')"""
+
+
+def copy_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """All trucks and routes of the old branch, deleted ones too, for the new one; routes point at the copied trucks."""
+    return _copied_operations(Tables(spark, folder)).where("kind in ('truck', 'route')").select(
+        "kind", "id", "old_id", "in_location_id", "truck_id", "st_title", "flg_is_active", "flg_is_delete", "dt_created")
+
+
+COPY_CUSTOMER_RECORDS_SQL = f"""SELECT kind, (SELECT max(activity_id) FROM account_activity) + row_number() OVER (ORDER BY activity_id) AS activity_id,
+  activity_id AS old_id, c.in_customer_id
+FROM account_activity a JOIN ({COPY_CUSTOMERS_SQL}) c ON c.old_id = a.in_customer_id WHERE kind IN ('note', 'change', 'document', 'task')"""
+
+
+def copy_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Histories, documents and tasks of the copied customers, under new keys."""
+    t = Tables(spark, folder)
+    customers = mg.copy_customers(t["customer_accounts"], t["service_addresses"], OLD_BRANCH, mg.newest_branch(t["branches"]))
+    keys = mg.materialize(customers.select("old_id", F.col("in_customer_id").alias("new_id")))
+    return mg.copy_records(t["account_activity"], keys).select("kind", "activity_id", "old_id", "in_customer_id")
+
+
 BRANCH_DEPENDENTS_SQL = """WITH RECURSIVE links(parent, parent_id, entity, id) AS (
   SELECT 'address', in_customer_address_id, 'contact', in_customer_contact_id FROM customer_contacts
   UNION ALL SELECT 'address', service_address_id, kind, id FROM field_operations WHERE kind IN ('visit', 'link')

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcrm.operators import export as ex
 from fleetcrm.session import run_dir
-from fleetcrm.sources.tables import Tables
+from fleetcrm.sources.tables import Tables, write_snapshot
 
 CUSTOMER_PAYLOADS_SQL = """WITH q AS (SELECT DISTINCT quote_id, customer_id FROM quote_line_items)
 SELECT q.quote_id, q.customer_id,
@@ -90,3 +90,23 @@ def export_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes that the scheduling service doesn't hold yet, with the step each is stuck at and the attempts made there."""
     t = Tables(spark, folder)
     return ex.export_backlog(t["quote_line_items"], t["customer_accounts"], t["account_activity"].where("kind = 'export'"))
+
+
+APPLY_EXTERNAL_IDS_SQL = """WITH answers AS (
+  SELECT st_type, CASE WHEN st_type = 'quote' THEN quote_id ELSE in_customer_id END AS entity_id, st_text, activity_id, dt_created,
+    CASE WHEN json_valid(st_text) AND json_type(st_text, '$.data.id') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN nullif(json_extract_string(st_text, '$.data.id'), '') END AS new_id
+  FROM account_activity WHERE kind = 'export')
+SELECT st_type AS failed_step, entity_id, count(*) AS attempts,
+  (array_agg(st_text ORDER BY dt_created DESC NULLS LAST, activity_id DESC))[1] AS last_answer
+FROM answers GROUP BY ALL HAVING count(new_id) = 0"""
+
+
+def apply_external_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the customers and quotes with the ids that the scheduling service gave them; returns the records without one."""
+    t = Tables(spark, folder)
+    made = ex.apply_external_ids(t["customer_accounts"], t["quote_line_items"], t["account_activity"].where("kind = 'export'"))
+    out = run_dir(spark, "apply_external_ids")
+    for name in ("customer_accounts", "quote_line_items"):
+        write_snapshot(made[name], out, name)
+    return made["report"]

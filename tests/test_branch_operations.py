@@ -10,7 +10,8 @@ from fleetcrm.sources.tables import Tables
 from tests.compare import assert_same
 
 CASES = [(plans.branch_transfer_preview, plans.BRANCH_TRANSFER_PREVIEW_SQL), (plans.migrate_operations, plans.MIGRATE_OPERATIONS_SQL),
-         (plans.branch_dependents, plans.BRANCH_DEPENDENTS_SQL)]
+         (plans.branch_dependents, plans.BRANCH_DEPENDENTS_SQL), (plans.copy_contact_links, plans.COPY_CONTACT_LINKS_SQL),
+         (plans.copy_schedules, plans.COPY_SCHEDULES_SQL), (plans.copy_fleet, plans.COPY_FLEET_SQL), (plans.copy_customer_records, plans.COPY_CUSTOMER_RECORDS_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])

@@ -4,8 +4,7 @@ import datetime as dt
 
 from fleetcrm.operators.accounts import last_activity
 from fleetcrm.operators.keys import remap
-from fleetcrm.operators.migration import copy_children
-from fleetcrm.operators.tables import concat_pages, latest_per_key, select_children, slice_rows, union_usage
+from fleetcrm.operators.tables import concat_pages, latest_per_key, slice_rows, union_usage
 
 
 def test_latest_per_key_puts_null_times_last(spark):
@@ -27,26 +26,17 @@ def test_last_activity_takes_priority_not_latest(spark):
     assert row["last_activity"] == dt.datetime(2024, 1, 5)
 
 
-def test_slice_union_and_children(spark):
+def test_slice_and_union(spark):
     df = spark.range(1, 21).withColumnRenamed("id", "k")
     assert [r["k"] for r in slice_rows(df, ["k"], 3, 4).collect()] == [4, 5, 6, 7]
     a = spark.createDataFrame([("leadgen", 5)], "app string, api_requests long")
     b = spark.createDataFrame([(7,)], "api_requests long")
     assert union_usage(a, b, a).count() == 3
     assert concat_pages(a, a).count() == 2
-    child = spark.createDataFrame([(1, 10), (2, 10), (3, 11), (4, 12)], "id long, parent long")
-    keys = spark.createDataFrame([(10,), (10,), (12,)], "pid long")
-    assert sorted(r["id"] for r in select_children(child, [("parent", keys, "pid")]).collect()) == [1, 2, 4]
 
 
-def test_remap_and_copy_children(spark):
+def test_remap_gives_null_without_a_new_key(spark):
     df = spark.createDataFrame([(1, 100), (2, 101), (3, None)], "id long, route_id long")
     m = spark.createDataFrame([(100, 500)], "old_id long, new_id long")
     assert sorted((r["id"], r["route_id"]) for r in remap(df, "route_id", m).collect()) == [
         (1, 500), (2, None), (3, None)]
-    upsells = spark.createDataFrame([(1, 20, None), (2, 21, None), (3, 20, None)],
-                                    "id long, line_id long, old_id long")
-    lines = spark.createDataFrame([(20, 90)], "old_id long, new_id long")
-    copies, key_map = copy_children(upsells, "id", "line_id", lines)
-    assert sorted((r["id"], r["line_id"], r["old_id"]) for r in copies.collect()) == [(4, 90, 1), (5, 90, 3)]
-    assert key_map.count() == 2

@@ -1,4 +1,4 @@
-"""Upkeep jobs on small hand-made tables: campaign feeds, the search ledger, branch purges, key maps and time zones."""
+"""Upkeep jobs on small hand-made tables: campaign feeds, the search ledger, key maps and time zones."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ import pytest
 
 from fleetcrm.functions.columns import wall_time
 from fleetcrm.operators import campaigns as cp
-from fleetcrm.operators import migration as mg
 from fleetcrm.operators.keys import remap
 from fleetcrm.operators.payments import write_payment_report
 from fleetcrm.plans import campaigns as plans
@@ -41,19 +40,6 @@ def test_a_recorded_search_is_not_chosen_again(spark, small_dir):
     assert chosen[0] and not chosen[0] & chosen[1]
 
 
-def test_purge_takes_the_branch_and_nothing_of_others(spark, small_dir):
-    t = Tables(spark, small_dir)
-    tables = {n: t[n] for n in ("customer_accounts", "service_addresses", "customer_contacts", "quote_line_items")}
-    new = mg.purge_location(tables, 14)
-    for name in ("service_addresses", "customer_contacts"):
-        others = tables[name].where("in_location_id IS DISTINCT FROM 14").count()
-        assert new[name].count() == others == new[name].where("in_location_id IS DISTINCT FROM 14").count() < tables[name].count()
-    sites = tables["service_addresses"].where("in_location_id = 14").selectExpr("in_customer_address_id AS service_address_id")
-    assert new["quote_line_items"].join(sites, "service_address_id").count() == 0
-    untouched = tables["quote_line_items"].join(tables["quote_line_items"].join(sites, "service_address_id").select("quote_id").distinct(), "quote_id", "left_anti")
-    assert new["quote_line_items"].count() == untouched.count()
-
-
 def test_two_new_keys_for_one_old_key_are_an_error(spark):
     rows = spark.createDataFrame([(1,), (2,)], "k long")
     assert sorted(r[0] or 0 for r in remap(rows, "k", spark.createDataFrame([(1, 10)], "old_id long, new_id long")).collect()) == [0, 10]
