@@ -101,11 +101,11 @@ def mix(docs: DataFrame, targets: DataFrame, key: str = "doc_id", most: int = 3)
     copy is settled by a hash of the key, so reruns agree. Documents without words
     get none. Other columns stay; an empty table stays empty.
     """
-    docs = docs if "prior" in docs.columns else docs.withColumn("prior", F.lit(1.0))
+    docs = docs.drop("copies") if "prior" in docs.columns else docs.drop("copies").withColumn("prior", F.lit(1.0))
     same = ["source", "size", "prior"]
     groups = _stored(docs.groupBy(*same).agg(F.count("*").alias("documents")), "sizes")
-    plan = _stored(whole_copies(balance(groups, targets, most), most), "copies")
-    part = F.pmod(F.xxhash64(F.lit("part"), key), F.ceil(F.col("documents") / PART)).alias("_part")
+    plan = _stored(whole_copies(balance(groups, targets, most), most), "copies").withColumnRenamed("documents", "_documents")
+    part = F.pmod(F.xxhash64(F.lit("part"), key), F.ceil(F.col("_documents") / PART)).alias("_part")
 
     def matched(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
         renamed = right.select(*(F.col(c).alias(f"_r_{c}") if c in columns else F.col(c) for c in right.columns))
@@ -118,9 +118,9 @@ def mix(docs: DataFrame, targets: DataFrame, key: str = "doc_id", most: int = 3)
     before = counts.select(*same, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     place = F.row_number().over(Window.partitionBy(*same, "_part").orderBy(F.xxhash64(F.lit("copy"), key), key))
     placed = matched(planned.withColumn("_place", place), before, [*same, "_part"])
-    base = F.floor(F.col("copies") / F.col("documents"))
-    extra = (F.col("_before") + F.col("_place") <= F.col("copies") - base * F.col("documents")).cast("long")
-    return placed.withColumn("copies", F.coalesce(base + extra, F.lit(0)).cast("long")).drop("_part", "_place", "_before", "documents")
+    base = F.floor(F.col("copies") / F.col("_documents"))
+    extra = (F.col("_before") + F.col("_place") <= F.col("copies") - base * F.col("_documents")).cast("long")
+    return placed.withColumn("copies", F.coalesce(base + extra, F.lit(0)).cast("long")).drop("_part", "_place", "_before", "_documents")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

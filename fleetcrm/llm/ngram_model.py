@@ -29,7 +29,7 @@ from fleetcrm.session import run_dir
 END = np.uint64(0xE1D0F7E87)
 _PACKED = "part int, data binary"
 _VOCABULARY = [("hash", "u8"), ("count", "i8")]
-_PAIRS = [("hash", "u8"), ("count", "u4")]
+_PAIRS = [("hash", "u8"), ("count", "u8")]
 #: Of a word as context: all its followers, the different ones, those seen 1 to 4 times; and its different predecessors.
 _CONTEXT = [("total", "i8"), ("kinds", "u4"), *((f"n{i}", "u4") for i in range(1, 5)), ("before", "u4")]
 
@@ -209,7 +209,7 @@ def train(docs: DataFrame, text: str = "text") -> NgramModel:
         keys, count = _summed(*unpack(table["data"].to_pylist(), ("u8", "u4")))
         hashes = mix(keys)
         order = np.argsort(hashes)
-        write_arrays(folder, "pairs", table["part"][0].as_py(), [hashes[order], np.minimum(count[order], (1 << 32) - 1).astype(np.uint32)])
+        write_arrays(folder, "pairs", table["part"][0].as_py(), [hashes[order], count[order].astype(np.uint64)])
         first, total, different, *times = _summed(keys >> np.uint64(32), count, np.ones(len(keys)), *(count == i for i in range(1, 5)))
         second, before = _summed(keys & np.uint64(0xFFFFFFFF), np.ones(len(keys)))
         none = np.zeros(len(second), np.int64)

@@ -31,7 +31,7 @@ from fleetcrm.session import run_dir
 
 #: Bytes of the first ranking.
 SHORT = 32
-_STRETCHES = ("u4", "u8", "i8", "u4", "u4", "u1")   # rank, longer rank, document, its tie-breaker, start, further starts
+_STRETCHES = ("u4", "u8", "i8", "u4", "u4", "u4")   # rank, longer rank, document, its tie-breaker, start, further starts
 _SPANS = ("i8", "u4", "u4", "u4")                   # document, its tie-breaker, start, end
 _STRINGS = ("u8", "i8", "u4", "u4")                 # rank, document, its tie-breaker, start
 _PACKED = "part int, kind int, data binary"
@@ -66,7 +66,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     start = np.flatnonzero(begins)
     last = np.flatnonzero(inside[:-1] & (change[1:] | ~inside[1:]))
     place = chosen[start]
-    shape = ((place - start) << 8 | (last - start)).astype(np.uint64)
+    shape = ((place - start) << 32 | (last - start)).astype(np.uint64)
     return mix(short[place]), mix(sums.of(start, last + length) ^ mix(shape + np.uint64(1))), np.searchsorted(offsets, start, "right") - 1, start, last - start
 
 
@@ -114,7 +114,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
                 at = offsets[a:b + 1] - offsets[a]
                 here = data[offsets[a]:offsets[b]]
                 rank, longer, row, start, more = stretches(here, at, length)
-                found.append((rank, longer, docs_here[a:b][row], _ties(here, at)[row], (start - at[row]).astype(np.uint32), more.astype(np.uint8)))
+                found.append((rank, longer, docs_here[a:b][row], _ties(here, at)[row], (start - at[row]).astype(np.uint32), more.astype(np.uint32)))
             if not found:
                 continue
             rank, longer, doc, tie, start, more = map(np.concatenate, zip(*found))
@@ -207,11 +207,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
 
         return pd.Series(_bucket(doc.to_numpy(), parts))
 
-    texts = docs.withColumn("_doc", number).withColumn("part", bucket("_doc"))
-    strings = texts.groupBy("part").cogroup(ranked.where("kind = 2").groupBy("part")).applyInArrow(all_strings, _PACKED)
+    texts = docs.withColumn("_doc", number).withColumn("_part", bucket("_doc"))
+    strings = texts.groupBy("_part").cogroup(ranked.where("kind = 2").groupBy("part")).applyInArrow(all_strings, _PACKED)
     last = strings.groupBy("part").applyInArrow(last_ranking, _PACKED)
     spans = ranked.where("kind = 1").unionByName(last)
-    return texts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(cut, StructType([*fields, *added]))
+    return texts.groupBy("_part").cogroup(spans.groupBy("part")).applyInArrow(cut, StructType([*fields, *added]))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,5 +221,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def as_text(kept: Column) -> Column:
-    """Kept bytes as a string, without the remains of characters that a cut has split."""
-    return F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("�"), F.lit(""))
+    """Kept bytes as a string, without the remains of characters that a cut has split.
+
+    Such remains turn into U+FFFD, so those that the text itself has are written in another way meanwhile.
+    """
+    swaps = [("\0", "\0a"), ("\ufffd", "\0b")]
+    text = kept.cast("string")
+    for plain, other in swaps:
+        text = F.replace(text, F.lit(plain), F.lit(other))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    for plain, other in reversed(swaps):
+        text = F.replace(text, F.lit(other), F.lit(plain))
+    return text

@@ -163,22 +163,36 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 38 and got[0] == list(range(50, 60)) and set(got) == {0, 100, 200, 300}
 
 
-def test_repeats_match_brute_force(spark, docs, rows):
+@pytest.mark.parametrize("length", [100, 320])
+def test_repeats_match_brute_force(spark, docs, rows, length):
     seen, want = set(), {}
     for key, text, *_ in rows:
         raw = (text or "").encode()
         gone = bytearray(len(raw))
-        for i in range(len(raw) - 99):
-            if raw[i:i + 100] in seen:
-                gone[i:i + 100] = b"\1" * 100
-            seen.add(raw[i:i + 100])
-        want[key] = hashlib.sha256(bytes(b for b, g in zip(raw, gone) if not g)).hexdigest(), sum(gone)
-    got = repeats.remove_repeats(docs).collect()
-    assert {r["doc_id"]: (hashlib.sha256(bytes(r["kept"])).hexdigest(), r["n_removed"]) for r in got} == want
+        for i in range(len(raw) - length + 1):
+            if raw[i:i + length] in seen:
+                gone[i:i + length] = b"\1" * length
+            seen.add(raw[i:i + length])
+        want[key] = hashlib.sha256(bytes(b for b, g in zip(raw, gone) if not g)).hexdigest(), sum(gone), -key
+    got = repeats.remove_repeats(docs.withColumn("part", -F.col("doc_id")), length).collect()
+    assert {r["doc_id"]: (hashlib.sha256(bytes(r["kept"])).hexdigest(), r["n_removed"], r["part"]) for r in got} == want
     twice = repeats.remove_repeats(spark.createDataFrame([rows[-2]] * 2, DOCS)).collect()
     assert sorted(r["n_removed"] for r in twice) == [0, len(rows[-2][1])]
 
 
+def test_cut_texts_lose_split_characters_only(spark):
+    cases = [("a\ufffdb\0b\0a é".encode(), "a\ufffdb\0b\0a é"), ("é".encode()[1:] + "x\ufffd".encode() + "中".encode()[:2], "x\ufffd"), (b"", "")]
+    got = spark.createDataFrame([(i, bytearray(raw)) for i, (raw, _) in enumerate(cases)], "i int, kept binary").select("i", repeats.as_text(F.col("kept")).alias("t"))
+    assert {r["i"]: r["t"] for r in got.collect()} == {i: text for i, (_, text) in enumerate(cases)}
+
+
+def test_a_mix_keeps_columns_named_like_its_own(spark, docs):
+    sized = docs.select("doc_id", "source", F.lit(5).cast("long").alias("size"), F.lit("mine").alias("documents"), F.lit("old").alias("copies"))
+    targets = sized.groupBy("source").agg((F.sum("size") * 1.0).alias("target"))
+    got = mixing.mix(sized, targets).collect()
+    assert {(r["documents"], r["copies"]) for r in got} == {("mine", 1)}
+
+
 def test_fingerprints_and_their_search(spark, docs, rows):
     got = {r["text"]: r["fingerprint"] for r in fingerprints.fingerprints(docs.withColumn("again", F.col("text")), ["again"]).withColumnRenamed("again", "text").collect()}
     assert len(got) == len({r[1] for r in rows}) and got[None] == got[""] == 0
