@@ -21,8 +21,9 @@ TRAINING_BRANCH = 83
 
 def _write(spark: SparkSession, job: str, made: dict[str, DataFrame]) -> DataFrame:
     out = run_dir(spark, job)
-    write_snapshot(made["customer_accounts"], out, "customer_accounts")
-    write_snapshot(made["unqualified_leads"], out, "unqualified_leads")
+    for name in ("customer_accounts", "unqualified_leads", "account_activity"):
+        if name in made:
+            write_snapshot(made[name], out, name)
     path = os.path.join(out, "changes.parquet")
     made["changes"].write.parquet(path)
     return spark.read.parquet(path)
@@ -59,15 +60,19 @@ FROM unqualified_leads l, target t WHERE l.in_customer_id % 89 = 0"""
 
 
 def reassign_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Reassigns listed customers and leads (two independent id lists, here
-    the ids divisible by 97 and by 89) to the staff member with the largest id."""
+    """Reassigns listed customers, leads and tasks (three independent id lists, here
+    the ids divisible by 97, 89 and 101) to the staff member with the largest id."""
     t = Tables(spark, folder)
+    target = pick_user(t["staff"], largest=True)
     customers, leads = t["customer_accounts"], t["unqualified_leads"]
     selected = customers.where(F.col("in_customer_id") % 97 == 0).select(
         F.lit(False).alias("is_lead"), F.col("in_customer_id").alias("account_id")).unionByName(
         leads.where(F.col("in_customer_id") % 89 == 0).select(
             F.lit(True).alias("is_lead"), F.col("in_customer_id").alias("account_id")))
-    made = reassign(customers, leads, selected, pick_user(t["staff"], largest=True), AS_OF)
+    made = reassign(customers, leads, selected, target, AS_OF)
+    activity = t["account_activity"]
+    tasks = activity.where("kind = 'task' and activity_id % 101 = 0")
+    made["account_activity"] = update_where(activity, ["activity_id"], tasks, {"in_user_id": target["in_user_id"]})
     return _write(spark, "reassign_ids", made)
 
 

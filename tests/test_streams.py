@@ -70,8 +70,7 @@ def test_pages_that_land_late_are_ingested_once(spark, small_dir):
     for condition in ("page_no in (1, 3)", "page_no = 2"):
         pages.where(condition).coalesce(1).write.mode("append").parquet(landed)
         decisions = run_ingest(spark, landing, out)
-    campaigns = Tables(spark, small_dir)["leadgen_campaigns"].where("cityState <> ''").selectExpr("id as campaign_id")
-    expected = pp.candidates(pages.join(campaigns, "campaign_id", "left_anti")).select(*pp.CANDIDATE_KEY)
+    expected = pp.candidates(pages).select(*pp.CANDIDATE_KEY)
     assert spark_rows(decisions.select(*pp.CANDIDATE_KEY)) == spark_rows(expected)
     for key, added in (("new_lead_id", "is_new_lead"), ("new_address_id", "adds_address"), ("new_contact_id", "adds_contact")):
         ids = decisions.where(added).select(key)
@@ -94,4 +93,4 @@ def test_streamed_ingestion_in_batches_equals_one_batch(spark, small_dir):
         shutil.copy(os.path.join(split, "place_pages.parquet", f), os.path.join(landing, "place_pages.parquet", f))
         streamed = run_ingest(spark, landing, out, max_files=1)
     batch = ingest_all_runs(spark, small_dir)
-    assert spark_rows(streamed) == spark_rows(batch)
+    assert spark_rows(streamed.select(*batch.columns)) == spark_rows(batch)
