@@ -22,13 +22,15 @@ from fleetcrm.functions.columns import fold
 from fleetcrm.operators import campaigns as cp
 from fleetcrm.sources import place_pages as pp
 from fleetcrm.sources.schemas import SCHEMAS
-from fleetcrm.session import is_folder, list_names, path_exists
+from fleetcrm.session import is_folder, path_exists
 from fleetcrm.sources.tables import table_path
 
 BATCH = "batch_id"
 COSTED_PAGES = T.StructType([
     *[SCHEMAS["place_pages"][c] for c in ("run_id", "campaign_id", "page_no", "next_page_token")],
     T.StructField("n_results", T.LongType()), T.StructField(BATCH, T.LongType())])
+SEARCH_KEY = ["location_key", "keyword_key", "miles"]
+LET_THROUGH = "location_key string, keyword_key string, miles int, first_at timestamp_ntz, batch_id long"
 LANDED_PAGES = T.StructType(list(SCHEMAS["place_pages"].fields) + [T.StructField(BATCH, T.LongType())])
 
 
@@ -57,10 +59,11 @@ def run_to_end(query_df: DataFrame, mode: str, sink: Callable[[DataFrame, int],
     q.awaitTermination()
 
 
-def latest_batch(spark: SparkSession, out: str) -> DataFrame:
-    """The newest batch of a complete-mode sink, which holds the whole result."""
-    batches = sorted(int(p.split("=", 1)[1]) for p in list_names(spark, out) if p.startswith(f"{BATCH}="))
-    return spark.read.parquet(os.path.join(out, f"{BATCH}={batches[-1]}"))
+def newest_rows(spark: SparkSession, out: str, key: str) -> DataFrame:
+    """The whole result of a sink whose batches hold changed rows only: each key's row from its latest batch."""
+    changes = spark.read.parquet(out)
+    rows = changes.groupBy(key).agg(F.max_by(F.struct(*[c for c in changes.columns if c != BATCH]), BATCH).alias("r"))
+    return rows.select("r.*")
 
 
 def monthly_usage_stream(usage: DataFrame, cap: int = cp.DEFAULT_API_CAP) -> DataFrame:
@@ -73,30 +76,46 @@ def monthly_usage_stream(usage: DataFrame, cap: int = cp.DEFAULT_API_CAP) -> Dat
 
 
 def run_monthly_usage(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Each batch writes only the months that its rows change."""
     usage = stream_table(spark, folder, "api_usage_log", max_files)
-    sink = os.path.join(out, "result")
-    run_to_end(monthly_usage_stream(usage), "complete", batch_writer(sink), os.path.join(out, "checkpoint"))
-    return latest_batch(spark, sink)
+    sink = os.path.join(out, "changed_months")
+    run_to_end(monthly_usage_stream(usage), "update", batch_writer(sink), os.path.join(out, "checkpoint"))
+    return newest_rows(spark, sink, "month")
 
 
-def new_searches_stream(usage: DataFrame) -> DataFrame:
-    """Each (location, keyword, radius) search of the lead-generation app, let
-    through once and kept forever: when it was first seen and how often.
-    State is one row per distinct search, bounded by campaign set-up rather
-    than by the number of runs."""
+def keyed_searches(usage: DataFrame) -> DataFrame:
+    """The searches of the lead-generation app by folded location and keyword, without those that lack a part."""
     keyed = usage.where(F.col("app") == cp.LEADGEN_APP).select(
         fold("location").alias("location_key"), fold("keyword").alias("keyword_key"), "miles", "dt_acquired")
-    keyed = keyed.where(F.col("location_key").isNotNull() & F.col("keyword_key").isNotNull()
-                        & F.col("miles").isNotNull())
-    return keyed.groupBy("location_key", "keyword_key", "miles").agg(
-        F.min("dt_acquired").alias("first_at"), F.count("*").alias("times"))
+    return keyed.dropna(subset=SEARCH_KEY)
+
+
+def search_batch_writer(spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:
+    """Lets through the searches of a batch that no earlier batch had.
+
+    A batch's searches are counted once and stored under ``counts``. Those that are missing among the searches let
+    through by earlier batches go to ``let_through``, so that folder holds every search once, with no expiry. The
+    stream itself keeps no state; only earlier batches are looked at, so a replayed batch rewrites the same result.
+    """
+    counts_dir, let_dir = os.path.join(out, "counts"), os.path.join(out, "let_through")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        here = os.path.join(counts_dir, f"{BATCH}={batch_id}")
+        batch.groupBy(*SEARCH_KEY).agg(F.min("dt_acquired").alias("first_at"), F.count("*").alias("times")).write.mode("overwrite").parquet(here)
+        new = spark.read.parquet(here).drop("times")
+        if path_exists(spark, let_dir):
+            made = spark.read.schema(LET_THROUGH).parquet(let_dir).where(F.col(BATCH) < batch_id)
+            new = new.join(made, SEARCH_KEY, "left_anti")
+        new.write.mode("overwrite").parquet(os.path.join(let_dir, f"{BATCH}={batch_id}"))
+    return write
 
 
 def run_new_searches(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Each search let through once, with the time it was first made and how often it was made in all batches."""
     usage = stream_table(spark, folder, "api_usage_log", max_files)
-    sink = os.path.join(out, "result")
-    run_to_end(new_searches_stream(usage), "complete", batch_writer(sink), os.path.join(out, "checkpoint"))
-    return latest_batch(spark, sink)
+    run_to_end(keyed_searches(usage), "append", search_batch_writer(spark, out), os.path.join(out, "checkpoint"))
+    return spark.read.parquet(os.path.join(out, "counts")).groupBy(*SEARCH_KEY).agg(
+        F.min("first_at").alias("first_at"), F.sum("times").alias("times"))
 
 
 def charge_batch_writer(spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:

@@ -56,6 +56,19 @@ def test_restart_gives_the_same_result(spark, sf_dir, runner, name):
     assert spark_rows(again) == spark_rows(whole)
 
 
+def test_batches_write_only_what_is_new(spark, sf_dir):
+    split, out = _split(spark, sf_dir, "api_usage_log", 4), tempfile.mkdtemp(prefix="changes-")
+    whole = jobs.run_monthly_usage(spark, split, out, max_files=1)
+    changes = spark.read.parquet(os.path.join(out, "changed_months"))
+    # The files follow each other in time, so each month lies in one file or in two neighbouring ones.
+    assert whole.count() <= changes.count() <= whole.count() + 3
+    out = tempfile.mkdtemp(prefix="changes-")
+    searches = jobs.run_new_searches(spark, split, out, max_files=1)
+    let = spark.read.parquet(os.path.join(out, "let_through"))
+    assert let.select("batch_id").distinct().count() > 1
+    assert spark_rows(let.select("location_key", "keyword_key", "miles")) == spark_rows(searches.select("location_key", "keyword_key", "miles"))
+
+
 def test_pages_that_land_late_are_ingested_once(spark, small_dir):
     from fleetcrm.sources import place_pages as pp
     from fleetcrm.streaming.ingest import run_ingest
