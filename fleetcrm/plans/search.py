@@ -21,6 +21,7 @@ from fleetcrm.operators.search import (
     MODE_WEBSITE, SearchSources, search_keyword,
 )
 from fleetcrm.plans.accounts import ACCOUNTS_CTE, ADDRESSES_CTE, LIVE_SQL, TOUCHED_CTE, accounts_frame, activity_times
+from fleetcrm.sources.account_buckets import BucketedTables
 from fleetcrm.sources.tables import Tables
 
 QUOTE_OUTSTANDING = "quote_sent_outstanding"
@@ -150,6 +151,11 @@ def search_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return search(Tables(spark, folder), SearchCriteria(location=14, min_units=5))
 
 
+def search_stored_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The same summary from tables stored in buckets by account: for a search that runs often over tables that rarely change."""
+    return search(BucketedTables(spark, folder), SearchCriteria(location=14, min_units=5))
+
+
 def _keys(df: DataFrame) -> DataFrame:
     return df.select(*acc.KEY)
 
