@@ -1,12 +1,12 @@
 """Mixing sources to target weights by entropy balancing.
 
-Every document gets a rate, the number of times it is expected in the mix. The
-rates are the ones closest to the documents' prior rates (in relative entropy
-over words) whose words add up to each source's target. They have the form
-``prior * exp(tilt of the source)``, cut at the most copies allowed; Newton
-iterations on the convex dual find the tilts, each a distributed sum over all
-documents. The rates are then rounded to whole copies, longest documents first,
-with each rounding error carried over to the next size.
+Every document gets a rate, the number of times it is expected in the mix. Of all
+rates that give each source its target of words, these are the closest to the
+documents' prior rates in relative entropy. They have the form
+``prior * exp(tilt of the source * words)``, cut at the most copies allowed: where a
+source has to grow, long documents are repeated first, and where it has to shrink,
+they go first. Newton iterations on the convex dual find the tilts, each a
+distributed sum over all documents. The rates are then rounded to whole copies.
 """
 
 from __future__ import annotations
@@ -50,48 +50,70 @@ def word_targets(sizes: DataFrame, weight: Column, most: float = 3.0) -> DataFra
     return stops.withColumn("target", F.least(F.col("_weight") * level, F.col("_stop"))).drop("_weight", "_stop")
 
 
-def balance(groups: DataFrame, targets: DataFrame, most: float = 3.0, tolerance: float = 1e-9, rounds: int = 60) -> DataFrame:
+def balance(groups: DataFrame, targets: DataFrame, most: float = 3.0, tolerance: float = 1e-6, rounds: int = 100) -> DataFrame:
     """Adds ``rate`` to ``groups`` (source, size, prior, documents), so that each source's words meet its ``target``.
 
     Newton's method runs on the dual of all sources at once. Their constraints share
     no document, so the Hessian is diagonal and each source steps by its own sums.
-    Sources join by ``<=>``, so NULL is a source like any other.
+    Steps are taken on the logarithm of the words, which is nearly straight, and stay
+    between the tilts known to give too few and too many. Sources join by ``<=>``, so
+    NULL is a source like any other.
     """
     words = F.col("size") * F.col("documents")
-    tilts = _stored(targets.select(F.col("source").alias("_source"), "target", F.lit(0.0).alias("_tilt")), "tilts")
+    unknown = F.lit(None).cast("double")
+    tilts = _stored(targets.select(F.col("source").alias("_source"), "target", F.lit(0.0).alias("_tilt"), unknown.alias("_low"), unknown.alias("_high")), "tilts")
     same = F.col("source").eqNullSafe(F.col("_source"))
-    free = F.col("prior") * F.exp("_tilt")
+    free = F.col("prior") * F.exp(F.least(F.col("_tilt") * F.col("size"), F.lit(100.0)))
+    state = ["_source", "target", "_tilt", "_low", "_high"]
     for _ in range(rounds):
-        sums = groups.join(tilts, same).groupBy("_source", "target", "_tilt").agg(
-            F.sum(words * F.least(free, F.lit(most))).alias("_taken"), F.sum(F.when(free < most, words * free).otherwise(0.0)).alias("_slope"))
-        gap = F.col("target") - F.col("_taken")
-        # A step is at most 2, which keeps the iteration from overshooting where the curve is flat.
-        step = F.when((F.abs(gap) > tolerance * F.col("target")) & (F.col("_slope") > 0), F.greatest(F.lit(-2.0), F.least(F.lit(2.0), gap / F.col("_slope")))).otherwise(0.0)
-        tilts = _stored(sums.select("_source", "target", (F.col("_tilt") + step).alias("_tilt"), step.alias("_step")), "tilts")
-        if not tilts.where(F.abs("_step") > tolerance).head(1):
+        sums = groups.where("size > 0").join(tilts, same).groupBy(*state).agg(
+            F.sum(words * F.least(free, F.lit(most))).alias("_taken"), F.sum(F.when(free < most, words * free * F.col("size")).otherwise(0.0)).alias("_slope"))
+        short = F.col("_taken") < F.col("target")
+        bounds = sums.withColumn("_low", F.when(short, F.col("_tilt")).otherwise(F.col("_low"))).withColumn("_high", F.when(short, F.col("_high")).otherwise(F.col("_tilt")))
+        newton = F.col("_tilt") + F.when(F.col("_slope") > 0, F.ln(F.col("target") / F.col("_taken")) * F.col("_taken") / F.col("_slope"))
+        middle = (F.col("_low") + F.col("_high")) / 2
+        inside = (newton > F.coalesce("_low", F.lit(float("-inf")))) & (newton < F.coalesce("_high", F.lit(float("inf"))))
+        met = F.abs(F.col("_taken") - F.col("target")) <= tolerance * F.col("target")
+        new = F.when(~met, F.coalesce(F.when(inside, newton), middle)).otherwise(F.col("_tilt"))
+        moved = bounds.select("_source", "target", F.coalesce(new, "_tilt").alias("_tilt"), "_low", "_high", F.coalesce(new != F.col("_tilt"), F.lit(False)).alias("_moved"))
+        tilts = _stored(moved, "tilts")
+        if not tilts.where("_moved").head(1):
             break
-    return groups.join(tilts.select("_source", "_tilt"), same).withColumn("rate", F.least(free, F.lit(most))).drop("_source", "_tilt")
+    rate = F.when(F.col("target") > 0, F.least(free, F.lit(most))).otherwise(0.0)
+    return groups.join(tilts.select(*state), same).withColumn("rate", rate).drop("_source", "_tilt", "_low", "_high")
 
 
 def whole_copies(groups: DataFrame, most: int = 3) -> DataFrame:
     """One row for each source, size and prior with ``copies``: how many copies its documents get together.
 
-    Sizes are taken from long to short. What rounding leaves over or short in words
-    is carried to the next size, so a source ends within its shortest documents'
-    size of its target.
+    Running sums of the rates, from long to short, are rounded, so no size is off by
+    a copy or more. What a source is then over or short in words is made up by one
+    size of each power of two, again from long to short.
     """
-    entry = F.struct((-F.col("size")).alias("order"), "size", "prior", "documents", "rate")
-    ordered = groups.where("size > 0").groupBy("source").agg(F.sort_array(F.collect_list(entry)).alias("sizes"))
-    start = F.struct(F.lit(0.0).alias("left"), F.array().cast("array<bigint>").alias("copies"))
-
-    def take(state: Column, x: Column) -> Column:
-        wanted = state["left"] + x["rate"] * x["documents"] * x["size"]
-        copies = F.least(F.greatest(F.round(wanted / x["size"]), F.lit(0.0)), (x["documents"] * most).cast("double")).cast("long")
-        return F.struct((wanted - copies * x["size"]).alias("left"), F.concat(state["copies"], F.array(copies)).alias("copies"))
-
-    copies = ordered.select("source", "sizes", F.aggregate("sizes", start, take)["copies"].alias("copies"))
-    each = copies.select("source", F.explode(F.arrays_zip("sizes", "copies")).alias("x"))
-    return each.select("source", "x.sizes.size", "x.sizes.prior", "x.sizes.documents", "x.copies")
+    same = ["source", "size", "prior"]
+    # A source has no more rows here than its texts have different lengths, and the sum runs over them without holding them.
+    longest_first = Window.partitionBy("source").orderBy(F.desc("size"), "prior")
+    until = F.round(F.sum(F.col("rate") * F.col("documents")).over(longest_first.rowsBetween(Window.unboundedPreceding, 0)))
+    rounded = groups.where("size > 0").withColumn("_until", until)
+    copies = F.col("_until") - F.coalesce(F.lag("_until").over(longest_first), F.lit(0.0))
+    rounded = rounded.withColumn("copies", F.greatest(F.lit(0), F.least(copies, F.col("documents") * most)).cast("long")).drop("_until")
+    rounded = _stored(rounded, "rounded")
+
+    entry = F.struct("documents", "size", "prior", "copies")
+    classes = rounded.groupBy("source", F.floor(F.log2("size")).alias("_class")).agg(
+        F.max(entry).alias("x"), F.max("target").alias("_target"), F.sum(F.col("copies") * F.col("size")).alias("_words"))
+    lists = classes.groupBy("source").agg((F.max("_target") - F.sum("_words")).alias("_left"), F.reverse(F.array_sort(F.collect_list(F.struct("_class", "x")))).alias("xs"))
+    start = F.struct(F.col("_left").alias("left"), F.array().cast("array<bigint>").alias("more"))
+
+    def make_up(state: Column, c: Column) -> Column:
+        x = c["x"]
+        more = F.greatest(-x["copies"], F.least(F.round(state["left"] / x["size"]).cast("long"), x["documents"] * most - x["copies"]))
+        return F.struct((state["left"] - more * x["size"]).alias("left"), F.concat(state["more"], F.array(more)).alias("more"))
+
+    made = lists.select("source", F.explode(F.arrays_zip("xs", F.aggregate("xs", start, make_up)["more"].alias("more"))).alias("z"))
+    more = made.select(F.col("source").alias("_source"), F.col("z.xs.x.size").alias("_size"), F.col("z.xs.x.prior").alias("_prior"), F.col("z.more").alias("_more"))
+    on = F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")) & F.col("prior").eqNullSafe(F.col("_prior"))
+    return rounded.join(more, on, "left").select(*same, "documents", (F.col("copies") + F.coalesce("_more", F.lit(0))).alias("copies"))
 
 
 def mix(docs: DataFrame, targets: DataFrame, key: str = "doc_id", most: int = 3) -> DataFrame:

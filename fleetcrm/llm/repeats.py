@@ -12,7 +12,9 @@ things keep that affordable for a whole corpus:
 * Only the first copies, and places where copies begin to differ, are ranked by all
   full-length strings one by one.
 
-Ranks are 64-bit hashes, so equal strings meet without a global order.
+A longer string's rank is made from the pair of ranks at its place and at an offset,
+never from its bytes. Ranks are 64-bit hashes, so a pair's new rank is known where
+the pair is, and equal strings meet without a global order.
 """
 
 from __future__ import annotations
@@ -45,16 +47,30 @@ def _smallest(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - (width - size)], x[width - size:]) if size < width else x
 
 
+def doubled(short: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of the strings of ``length`` bytes at some places, each from the pair of ranks of its first and last part."""
+    if length == SHORT:
+        return short[at]
+    size = SHORT
+    while 2 * size < length:
+        size *= 2
+    return mix(doubled(short, at, size) * np.uint64(3) + doubled(short, at + (length - size), size))
+
+
+def short_ranks(data: np.ndarray) -> np.ndarray:
+    """The rank of the first ``SHORT`` bytes at each place."""
+    places = np.arange(len(data) - SHORT + 1)
+    return Prefix(data).of(places, places + SHORT)
+
+
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """For every chosen place: its short rank, its longer rank, its text, the first full string's start there and how many follow."""
     n = len(data) - length + 1
     if n <= 0:
         return tuple(np.zeros(0, k) for k in ("u8", "u8", "i8", "i8", "i8"))
-    sums = Prefix(data)
-    places = np.arange(len(data) - SHORT + 1)
-    short = sums.of(places, places + SHORT)
+    short = short_ranks(data)
     low = np.uint64(0xFFFFFFFF)
-    chosen = (_smallest((short & ~low) | places.astype(np.uint64), length - SHORT + 1) & low).astype(np.int64)
+    chosen = (_smallest((short & ~low) | np.arange(len(short), dtype=np.uint64), length - SHORT + 1) & low).astype(np.int64)
     inside = np.ones(n + 1, bool)
     inside[n] = False
     for end in offsets[1:]:
@@ -67,7 +83,9 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     last = np.flatnonzero(inside[:-1] & (change[1:] | ~inside[1:]))
     place = chosen[start]
     shape = ((place - start) << 32 | (last - start)).astype(np.uint64)
-    return mix(short[place]), mix(sums.of(start, last + length) ^ mix(shape + np.uint64(1))), np.searchsorted(offsets, start, "right") - 1, start, last - start
+    # The strings at both ends of a stretch overlap, so together they are the whole stretch.
+    longer = mix(doubled(short, start, length) * np.uint64(3) + doubled(short, last, length))
+    return mix(short[place]), mix(longer ^ mix(shape + np.uint64(1))), np.searchsorted(offsets, start, "right") - 1, start, last - start
 
 
 def _ties(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -89,6 +107,16 @@ def _firsts(rank: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return by[once], differs[0][once]
 
 
+def _runs(doc: np.ndarray, tie: np.ndarray, start: np.ndarray, length: int) -> list[np.ndarray]:
+    """The spans that strings of ``length`` bytes cover, those that touch made one."""
+    order = np.lexsort((start, tie, doc))
+    doc, tie, start = doc[order], tie[order], start[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (tie[1:] != tie[:-1]) | (start[1:] - start[:-1] > length)
+    last = np.append(new[1:], True) if len(doc) else new
+    return [doc[new], tie[new], start[new], start[last] + np.uint32(length)]
+
+
 def _bucket(doc: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(doc.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
@@ -156,17 +184,22 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
                 seen.add((own, own_tie))
                 sizes = end[here].astype(np.int64) - start[here] - length + 1
                 at = np.repeat(start[here].astype(np.int64) - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                found.append((Prefix(data).of(at, at + length), np.full(len(at), own, np.int64), np.full(len(at), own_tie), at.astype(np.uint32)))
+                found.append((doubled(short_ranks(data), at, length), np.full(len(at), own, np.int64), np.full(len(at), own_tie), at.astype(np.uint32)))
         if not found:
             return pa.Table.from_batches([_batch([])])
         columns = [np.concatenate(c) for c in zip(*found)]
-        return pa.Table.from_batches([_batch([(p, 0, x) for p, x in dealt(columns[0] % np.uint64(parts), columns)])])
+        # Copies that are here together are settled, so a string that is everywhere leaves each task once.
+        rows, first = _firsts(*columns)
+        again, rows = rows[~first], rows[first]
+        spans = _runs(*(c[again] for c in columns[1:]), length)
+        out = [(p, 0, x) for p, x in dealt(columns[0][rows] % np.uint64(parts), [c[rows] for c in columns])]
+        return pa.Table.from_batches([_batch(out + [(p, 1, x) for p, x in dealt(_bucket(spans[0], parts), spans)])])
 
     def last_ranking(table: pa.Table) -> pa.Table:
         rank, doc, tie, start = unpack(table["data"].to_pylist(), _STRINGS)
         rows, first = _firsts(rank, doc, tie, start)
         again = rows[~first]
-        spans = [doc[again], tie[again], start[again], start[again] + np.uint32(length)]
+        spans = _runs(doc[again], tie[again], start[again], length)
         return pa.Table.from_batches([_batch([(p, 1, x) for p, x in dealt(_bucket(spans[0], parts), spans)])])
 
     added = [StructField("kept", BinaryType()), *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans"))]
@@ -209,8 +242,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
 
     texts = docs.withColumn("_doc", number).withColumn("_part", bucket("_doc"))
     strings = texts.groupBy("_part").cogroup(ranked.where("kind = 2").groupBy("part")).applyInArrow(all_strings, _PACKED)
-    last = strings.groupBy("part").applyInArrow(last_ranking, _PACKED)
-    spans = ranked.where("kind = 1").unionByName(last)
+    path = run_dir(spark, "strings")
+    strings.write.parquet(path)
+    strings = spark.read.parquet(path)
+    last = strings.where("kind = 0").groupBy("part").applyInArrow(last_ranking, _PACKED)
+    spans = ranked.where("kind = 1").unionByName(strings.where("kind = 1")).unionByName(last)
     return texts.groupBy("_part").cogroup(spans.groupBy("part")).applyInArrow(cut, StructType([*fields, *added]))
 
 

@@ -17,12 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcrm.session import run_dir
-
 #: Rules of the corpus filter: host, start of the path, verdict.
 CORPUS_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
-#: The largest filter that is sent to all workers, in bytes; longer lists are joined instead.
+#: The most bytes of hashed rules that are collected for the filters; longer lists are joined instead.
 MOST_BYTES = 256 << 20
 
 
@@ -95,19 +93,17 @@ def _hash_lists(keys: str) -> list[Column]:
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """A cascade that is exact for every ``key`` of ``universe`` and ``listed``.
 
-    Keys of each level are collected only as far as they go into a filter: the first
-    filter is made precise enough that about as many others pass as keys are listed.
+    The first filter holds the listed keys and is precise enough that about as many
+    others pass. The whole universe goes through it where it is read; only what passes
+    is compared with the list and collected, to go into the next filters.
     """
-    inside = listed.select("key").dropna().distinct()
-    outside = universe.select("key").dropna().distinct().join(inside, "key", "left_anti")
-    path = run_dir(universe.sparkSession, "keys")
-    outside.select(*key_hashes(F.col("key"))).write.parquet(path)
-    others = universe.sparkSession.read.parquet(path)
-    n = others.count()
-    here = inside.select(*key_hashes(F.col("key"))).toPandas()
-    mine = (here["a"].to_numpy(), here["b"].to_numpy())
+    inside = listed.select("key").dropna().distinct().select(*key_hashes(F.col("key")))
+    here = inside.toPandas()
     if not len(here):
         return Cascade()
+    keys = universe.select("key").dropna().select(*key_hashes(F.col("key")))
+    n = keys.agg(F.approx_count_distinct("a")).first()[0]
+    mine = (here["a"].to_numpy(), here["b"].to_numpy())
     first = Bloom.sized(len(here), min(0.5, len(here) / max(n, 1) / 2 ** 0.5), 0)
     first.add(*mine)
 
@@ -115,7 +111,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     def passes(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series(first.holds(a.to_numpy(), b.to_numpy()))
 
-    wrong = others.where(passes("a", "b")).toPandas()
+    wrong = keys.where(passes("a", "b")).distinct().join(inside, ["a", "b"], "left_anti").toPandas()
     cascade, theirs = Cascade([first]), (wrong["a"].to_numpy(), wrong["b"].to_numpy())
     while len(theirs[0]):
         level = Bloom.sized(len(theirs[0]), 0.5, len(cascade.levels))
@@ -150,7 +146,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
     judged = pages.withColumn("host", host_of(F.col(url))).withColumn("path", path_of(F.col(url)))
     judged = judged.withColumn("_keys", candidate_keys(F.col("host"), F.col("path"), lengths) if lengths else F.array().cast("array<string>"))
     blocked = listed.where("verdict = 'block'")
-    if 4 * listed.count() > most_bytes:
+    if 16 * listed.count() > most_bytes:
         return _judge_by_join(judged, listed, otherwise)
     any_rule = build_cascade(listed, judged.select(F.explode("_keys").alias("key")))
     any_block = build_cascade(blocked, listed)

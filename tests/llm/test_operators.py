@@ -63,6 +63,31 @@ def test_mix_meets_its_targets(spark, docs, rows):
     assert set(mixing.mixed_documents(docs).columns) == set(docs.columns)
 
 
+def test_rates_are_tilted_by_length(spark):
+    sizes = [1, 2, 5, 9, 30, 31, 400]
+    groups = spark.createDataFrame([(s, n, 1.0 + (n == 9), 3) for s in ("grow", "shrink", None) for n in sizes], "source string, size long, prior double, documents long")
+    words = 3 * sum(sizes)
+    targets = spark.createDataFrame([("grow", 1.7 * words), ("shrink", 0.2 * words), (None, 0.0)], "source string, target double")
+    rates = {}
+    for r in mixing.balance(groups, targets).collect():
+        rates.setdefault(r["source"], {})[r["size"]] = r["rate"]
+    for source, share in (("grow", 1.7), ("shrink", 0.2)):
+        found = rates[source]
+        assert 3 * sum(n * rate for n, rate in found.items()) == pytest.approx(share * words, rel=1e-5)
+        tilts = [np.log(rate / (1 + (n == 9))) / n for n, rate in found.items() if rate < 3]
+        assert len(tilts) >= 5 and tilts == pytest.approx([tilts[0]] * len(tilts))
+    assert set(rates[None].values()) == {0.0}
+
+
+def test_a_cascade_is_exact_for_its_universe(spark):
+    universe = spark.range(30000).select(F.concat(F.lit("k"), "id").alias("key"))
+    listed = universe.where("key like '%77'")
+    cascade = url_filter.build_cascade(listed, universe.union(universe))
+    keys = universe.select("key", *url_filter.key_hashes(F.col("key"))).toPandas()
+    assert len(cascade.levels) > 1
+    assert set(keys["key"][cascade.holds(keys["a"].to_numpy(), keys["b"].to_numpy())]) == {r[0] for r in listed.collect()}
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.NET/en/1?x", "https://example.net/de/", "http://x.org/fr/a#b", "http://x.org/en/", "http://net", "no url", None, "http://m.example.com/de/1", "http://badnet/"]
     pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)], "page_id long, url string, verdict string")
