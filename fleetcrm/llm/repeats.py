@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -33,6 +34,8 @@ from fleetcrm.session import run_dir
 
 #: Bytes of the first ranking.
 SHORT = 32
+#: Strings that a task sorts at a time before it passes them on.
+AT_ONCE = 1 << 20
 _STRETCHES = ("u4", "u8", "i8", "u4", "u4", "u4")   # rank, longer rank, document, its tie-breaker, start, further starts
 _SPANS = ("i8", "u4", "u4", "u4")                   # document, its tie-breaker, start, end
 _STRINGS = ("u8", "i8", "u4", "u4")                 # rank, document, its tie-breaker, start
@@ -172,7 +175,18 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
             return pa.Table.from_batches([_batch([])])
         order = np.lexsort((start, tie, doc))
         doc, tie, start, end = doc[order], tie[order], start[order], end[order]
-        found, seen = [], set()
+        out, found, open_, seen = [], [], 0, set()
+
+        def settle() -> None:
+            """Copies that are here together are settled, so a string that is everywhere leaves once for many texts."""
+            columns = [np.concatenate(c) for c in zip(*found)]
+            found.clear()
+            rows, first = _firsts(*columns)
+            again, rows = rows[~first], rows[first]
+            spans = _runs(*(c[again] for c in columns[1:]), length)
+            out.extend((p, 0, x) for p, x in dealt(columns[0][rows] % np.uint64(parts), [c[rows] for c in columns]))
+            out.extend((p, 1, x) for p, x in dealt(_bucket(spans[0], parts), spans))
+
         for own, value in zip(texts["_doc"].to_pylist(), texts[text]):
             a, b = np.searchsorted(doc, own), np.searchsorted(doc, own, "right")
             if a == b:
@@ -185,22 +199,21 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
                 sizes = end[here].astype(np.int64) - start[here] - length + 1
                 at = np.repeat(start[here].astype(np.int64) - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 found.append((doubled(short_ranks(data), at, length), np.full(len(at), own, np.int64), np.full(len(at), own_tie), at.astype(np.uint32)))
-        if not found:
-            return pa.Table.from_batches([_batch([])])
-        columns = [np.concatenate(c) for c in zip(*found)]
-        # Copies that are here together are settled, so a string that is everywhere leaves each task once.
-        rows, first = _firsts(*columns)
-        again, rows = rows[~first], rows[first]
-        spans = _runs(*(c[again] for c in columns[1:]), length)
-        out = [(p, 0, x) for p, x in dealt(columns[0][rows] % np.uint64(parts), [c[rows] for c in columns])]
-        return pa.Table.from_batches([_batch(out + [(p, 1, x) for p, x in dealt(_bucket(spans[0], parts), spans)])])
+                open_ += len(at)
+                if open_ >= AT_ONCE:
+                    settle()
+                    open_ = 0
+        if found:
+            settle()
+        return pa.Table.from_batches([_batch(out)])
 
     def last_ranking(table: pa.Table) -> pa.Table:
-        rank, doc, tie, start = unpack(table["data"].to_pylist(), _STRINGS)
+        settled = pc.equal(table["kind"], 1)
+        rank, doc, tie, start = unpack(table.filter(pc.invert(settled))["data"].to_pylist(), _STRINGS)
         rows, first = _firsts(rank, doc, tie, start)
         again = rows[~first]
         spans = _runs(doc[again], tie[again], start[again], length)
-        return pa.Table.from_batches([_batch([(p, 1, x) for p, x in dealt(_bucket(spans[0], parts), spans)])])
+        return pa.concat_tables([table.filter(settled), pa.Table.from_batches([_batch([(p, 1, x) for p, x in dealt(_bucket(spans[0], parts), spans)])])])
 
     added = [StructField("kept", BinaryType()), *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans"))]
     fields = [f for f in docs.schema.fields if f.name not in {f.name for f in added}]
@@ -242,11 +255,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
 
     texts = docs.withColumn("_doc", number).withColumn("_part", bucket("_doc"))
     strings = texts.groupBy("_part").cogroup(ranked.where("kind = 2").groupBy("part")).applyInArrow(all_strings, _PACKED)
-    path = run_dir(spark, "strings")
-    strings.write.parquet(path)
-    strings = spark.read.parquet(path)
-    last = strings.where("kind = 0").groupBy("part").applyInArrow(last_ranking, _PACKED)
-    spans = ranked.where("kind = 1").unionByName(strings.where("kind = 1")).unionByName(last)
+    last = strings.groupBy("part").applyInArrow(last_ranking, _PACKED)
+    spans = ranked.where("kind = 1").unionByName(last)
     return texts.groupBy("_part").cogroup(spans.groupBy("part")).applyInArrow(cut, StructType([*fields, *added]))
 
 
