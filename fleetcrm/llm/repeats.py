@@ -182,7 +182,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
             columns = [np.concatenate(c) for c in zip(*found)]
             found.clear()
             rows, first = _firsts(*columns)
-            again, rows = rows[~first], rows[first]
+            # In the order of the texts, places are close to the one before and pack well.
+            again, rows = rows[~first], np.sort(rows[first])
             spans = _runs(*(c[again] for c in columns[1:]), length)
             out.extend((p, 0, x) for p, x in dealt(columns[0][rows] % np.uint64(parts), [c[rows] for c in columns]))
             out.extend((p, 1, x) for p, x in dealt(_bucket(spans[0], parts), spans))
