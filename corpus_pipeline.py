@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcrm.llm import byte_bpe, language, mixing, near_duplicates, repeats
+from fleetcrm.operators.key_filter import with_possible
 from fleetcrm.session import run_dir
 
 
@@ -28,11 +29,17 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = near_duplicates.near_duplicate_groups(rows, key="_row").groupBy("_row").agg(F.min("component_id").alias("_group"))
-    keys = rows.groupBy("_row").agg(F.min("doc_id").alias("doc_id"))
+    keys = rows.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("_times"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_first")
-    kept = rows.join(keys.join(groups, "_row").groupBy("_group").agg(first).select("_first._row"), "_row", "left_semi")
+    kept = keys.join(groups, "_row").groupBy("_group").agg(first).select("_first._row", F.lit(True).alias("_kept"))
+    # Most rows stay and are the only ones of their kind. The others are few, so only their texts are shuffled.
+    path = run_dir(spark, "unsettled")
+    keys.join(kept, "_row", "left").where("_kept is null or _times > 1").select("_row", F.coalesce("_kept", F.lit(False)).alias("_kept")).write.parquet(path)
+    unsettled = spark.read.parquet(path)
+    marked = with_possible(rows, unsettled, ["_row"], "_possible")
     place = F.row_number().over(Window.partitionBy("_row").orderBy(F.xxhash64(*docs.columns)))
-    return kept.withColumn("_place", place).where("_place = 1").select(*docs.columns)
+    settled = marked.where("_possible").join(unsettled, "_row", "left").where("coalesce(_kept, true)").withColumn("_place", place).where("_place = 1")
+    return marked.where("not _possible").select(*docs.columns).union(settled.select(*docs.columns))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@ dealt into more blocks than two similar sets can differ in. The hashes in a bloc
 are XORed into a parity key. Blocks that hold no difference have equal keys, so two
 similar sets always meet under some key (the pigeonhole principle). A longer parity
 sketch, whose Hamming distance is never above the true difference, then sorts out
-pairs that are too far apart, and the sets themselves decide about the rest.
+pairs that are too far apart. Large sets fill that sketch, so they have a second one
+that grows with them. The sets themselves decide about the rest, and only their texts
+are read again.
 
 Documents with equal sets count as one. Only links between different groups are
 looked for, so large groups of near copies don't cost a comparison for each pair.
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetcrm.llm.packed import dealt, pack, unpack
 from fleetcrm.llm.text import mix, pieces, utf8, word_hashes
+from fleetcrm.operators.key_filter import with_possible
 from fleetcrm.session import run_dir
 
 #: Bits of the sketch that is compared as a whole, kept as longs.
@@ -105,6 +108,22 @@ def _sketches(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64).reshape(-1, SKETCH // 64)
 
 
+def _outline(elements: np.ndarray) -> bytes | None:
+    """The sketch of a set that is larger than ``SKETCH``, with a bit or more for each element; None for others."""
+    if len(elements) <= SKETCH:
+        return None
+    bits = 1 << (len(elements) - 1).bit_length()
+    return np.packbits(np.bincount((mix(elements + np.uint64(9)) % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def _apart(x: bytes, y: bytes) -> int:
+    """The Hamming distance of two outlines; the longer one is folded to the length of the other."""
+    a, b = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.unpackbits(a ^ b).sum())
+
+
 def _signatures(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A number for each set, equal for equal sets."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(elements + np.uint64(3)), dtype=np.uint64)])
@@ -154,8 +173,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: tuple[int
         for batch in batches:
             for a, b, elements, starts in _each_sets(batch.column(1), words):
                 sketch = pa.ListArray.from_arrays(np.arange(b - a + 1, dtype=np.int32) * (SKETCH // 64), pa.array(_sketches(elements, starts).ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(np.diff(starts), pa.int64()), pa.array(_signatures(elements, starts)), sketch],
-                                                 ["doc", "n", "v", "sketch"])
+                outline = pa.array([_outline(elements[i:j]) for i, j in zip(starts[:-1], starts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(np.diff(starts), pa.int64()), pa.array(_signatures(elements, starts)), sketch, outline],
+                                                 ["doc", "n", "v", "sketch", "outline"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,10 +206,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: tuple[int
         return pa.table({"key": number, "centre": v[first][group][shared], "v": v[shared]})
 
     # Only keys are dealt out. Documents stay where they are read, since all copies of a text would meet in one task.
-    info = _stored(texts.mapInArrow(describe, "doc long, n long, v long, sketch array<long>"), "sets")
+    info = _stored(texts.mapInArrow(describe, "doc long, n long, v long, sketch array<long>, outline binary"), "sets")
     members = _stored(texts.select("text").mapInArrow(deal, "part int, data binary").groupBy("part").applyInArrow(meet, "key long, centre long, v long"), "members")
     # One document stands for all with an equal set.
-    one = _stored(info.where("n > 0").groupBy("v").agg(F.min("doc").alias("doc"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
+    one = _stored(info.where("n > 0").groupBy("v").agg(F.min("doc").alias("doc"), F.max("n").alias("n"), F.max("sketch").alias("sketch"), F.max("outline").alias("outline"))
                   .join(members.select("v").distinct(), "v"), "representatives")
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,8 +219,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: tuple[int
                 out += [(v, pack([np.diff(elements[i:j], prepend=np.uint64(0))])) for v, i, j in zip(_signatures(elements, starts), starts[:-1], starts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.binary())], ["_v", "content"])
 
-    wanted = texts.join(one.select("doc").distinct(), "doc").select("doc", "text").mapInArrow(contents, "_v long, content binary")
-    content = _stored(wanted.dropDuplicates(["_v"]), "contents")
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, n, x, y = (batch.column(i).to_pylist() for i in range(5))
+            kept = [i for i in range(len(a)) if x[i] is None or y[i] is None or _apart(x[i], y[i]) * (below + above) <= n[i] * (below - above)]
+            yield pa.RecordBatch.from_arrays([pa.array([c[i] for i in kept], pa.int64()) for c in (a, b)], ["a", "b"])
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,8 +243,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: tuple[int
         return apart * (below + above) <= (F.col("n_a") + F.col("n_b")) * (below - above)
 
     def verified(pairs: DataFrame) -> DataFrame:
+        a, b = (one.select(F.col("v").alias(x), F.col("n").alias(f"n_{x}"), F.col("outline").alias(f"o_{x}")) for x in "ab")
+        outlined = pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "o_a", "o_b")
+        likely = _stored(outlined.mapInArrow(close, "a long, b long"), "pairs")
+        ends = likely.select(F.explode(F.array("a", "b")).alias("v")).distinct()
+        wanted = _stored(one.join(ends, "v").select("doc").distinct(), "wanted")
+        read = with_possible(texts, wanted, ["doc"], "_possible").where("_possible").join(wanted, "doc").select("doc", "text")
+        content = _stored(read.mapInArrow(contents, "_v long, content binary").dropDuplicates(["_v"]), "contents")
         a, b = (content.select(F.col("_v").alias(x), F.col("content").alias(f"c_{x}")) for x in "ab")
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "c_a", "c_b").mapInArrow(similar, "a long, b long")
+        return likely.join(a, "a").join(b, "b").select("a", "b", "c_a", "c_b").mapInArrow(similar, "a long, b long")
 
     stars = members.where("v <> centre").select(F.col("centre").alias("a"), F.col("v").alias("b")).distinct()
     links = _stored(verified(stars.join(side("a"), "a").join(side("b"), "b").where(near())), "links")

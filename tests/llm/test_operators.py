@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetcrm.llm import (
     byte_bpe, fingerprints, language, mixing, near_duplicates, neighbours, ngram_model, quality, repeats, url_filter,
 )
+from fleetcrm.operators.key_filter import with_possible
 from fleetcrm.session import shared_dir
 
 DOCS = "doc_id long, text string, lang string, source string, score double"
@@ -139,6 +140,20 @@ def test_near_duplicates_match_all_pairs(docs, rows, size, similarity):
     assert sorted(map(tuple, got.collect())) == [(i, len(sets[i]), group[i]) for i in sets]
 
 
+def test_large_sets_are_told_apart_by_their_sketch():
+    rng = np.random.default_rng(3)
+    both, x, y = (rng.integers(1, 1 << 48, n).astype(np.uint64) for n in (3000, 2000, 5500))
+    x, y = np.concatenate([both, x]), np.concatenate([both, y])
+    apart = near_duplicates._apart(near_duplicates._outline(x), near_duplicates._outline(y))
+    # Never above the true difference, and far above what four fifths in common allow.
+    assert 0.2 / 1.8 * (len(x) + len(y)) < apart <= 7500
+
+
+def test_possible_matches_include_all_matches(spark):
+    rows = with_possible(spark.range(5000), spark.range(0, 5000, 50), ["id"], "possible").where("possible")
+    assert rows.where("id % 50 = 0").count() == 100 and rows.count() < 120
+
+
 def test_near_duplicates_of_nothing(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
