@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetcrm.operators.gram_index import AGG_ANY, AGG_MIN, GramIndex, find_containing
+from fleetcrm.operators.gram_index import AGG_ANY, AGG_MIN, GramIndex, find_containing, list_wanted
 from fleetcrm.plans import matching as plans
 from fleetcrm.session import list_names, shared_dir
 from fleetcrm.sources.tables import Tables
@@ -79,3 +79,10 @@ def test_a_stored_index_is_built_once_for_each_state(spark, small_dir, tmp_path)
     assert built() == before
     leads.limit(5).write.mode("append").parquet(path)
     assert len(built() - before) == 1
+
+
+def test_only_looked_up_listings_travel(spark):
+    texts = spark.range(300).selectExpr("concat('Green Lawn ', id) as text0")
+    wanted = spark.createDataFrame([(0, "299"), (0, "xyz")], "side int, gram string")
+    assert [r["text0"] for r in list_wanted(texts, wanted, ["side", "gram"]).where("gram = '299'").collect()] == ["Green Lawn 299"]
+    assert list_wanted(texts, wanted, ["side", "gram"]).count() < 10
