@@ -32,6 +32,8 @@ from fleetcrm.session import run_dir
 SKETCH = 1024
 #: Blocks with fewer elements are common to unrelated documents and only used where needed.
 LIGHT = 3
+#: Keys that a task sorts at a time before it passes them on.
+AT_ONCE = 1 << 20
 _LOW = np.uint64((1 << 48) - 1)
 
 
@@ -53,7 +55,7 @@ def sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray,
 def _each_sets(column: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """The sets of some texts at a time: the first text, the one after the last, and what ``sets`` returns for them."""
     data, offsets = utf8(column)
-    for a, b in pieces(offsets, 1 << 20):
+    for a, b in pieces(offsets, 1 << 18):
         for a, b in ((i, min(i + 4096, b)) for i in range(a, b, 4096)):
             yield a, b, *sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words)
 
@@ -177,21 +179,29 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: tuple[int
                 yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(np.diff(starts), pa.int64()), pa.array(_signatures(elements, starts)), sketch, outline],
                                                  ["doc", "n", "v", "sketch", "outline"])
 
+    def packed(met: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, v = map(np.concatenate, zip(*met))
+        met.clear()
+        order = np.argsort(v, kind="stable")
+        keys, v = keys[order], v[order]
+        part, data = zip(*dealt((keys % np.uint64(parts)).astype(np.int32), [(keys >> np.uint64(32)).astype(np.uint32), v])) if len(keys) else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(data, pa.binary())], ["part", "data"])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            met = []
+            met, open_ = [], 0
             for _, _, elements, starts in _each_sets(batch.column(0), words):
                 v = _signatures(elements, starts)
                 _, first = np.unique(v, return_index=True)
                 keys, own = bands.keys(elements, starts)
                 once = np.isin(own, first)
                 met.append((keys[once], v[own[once]]))
+                open_ += len(met[-1][0])
+                if open_ >= AT_ONCE:
+                    yield packed(met)
+                    open_ = 0
             if met:
-                keys, v = map(np.concatenate, zip(*met))
-                part, short = keys % np.uint64(parts), (keys >> np.uint64(32)).astype(np.uint32)
-                order = np.argsort(v, kind="stable")
-                packed = list(dealt(part[order], [short[order], v[order]]))
-                yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in packed], pa.int32()), pa.array([x[1] for x in packed], pa.binary())], ["part", "data"])
+                yield packed(met)
 
     def meet(table: pa.Table) -> pa.Table:
         """The keys that different sets share, with each set and the smallest one."""

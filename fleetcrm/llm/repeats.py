@@ -141,7 +141,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
         for batch in batches:
             data, offsets = utf8(batch.column(1))
             docs_here, found = batch.column(0).to_numpy(zero_copy_only=False), []
-            for a, b in pieces(offsets, 1 << 20):
+            for a, b in pieces(offsets, 1 << 18):
                 at = offsets[a:b + 1] - offsets[a]
                 here = data[offsets[a]:offsets[b]]
                 rank, longer, row, start, more = stretches(here, at, length)

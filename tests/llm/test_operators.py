@@ -7,9 +7,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +156,15 @@ def test_possible_matches_include_all_matches(spark):
     assert rows.where("id % 50 = 0").count() == 100 and rows.count() < 120
 
 
+def test_sets_are_made_from_little_text_at_a_time():
+    column = pa.array([" ".join(f"w{i}x{j}" for j in range(500)) for i in range(1000)])
+    tracemalloc.start()
+    made = sum(b - a for a, b, *_ in near_duplicates._each_sets(column, 5))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert made == 1000 and most < 24 << 20
+
+
 def test_near_duplicates_of_nothing(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
