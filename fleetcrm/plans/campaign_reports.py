@@ -77,7 +77,9 @@ def campaign_run_history(spark: SparkSession, folder: str) -> DataFrame:
     page, even if later pages land days after it."""
     t = Tables(spark, folder)
     start = F.min_by(F.struct("campaign_id", F.to_date("fetched_at").alias("day")), "page_no")
-    runs = pp.counted_pages(t["place_pages"]).groupBy("run_id").agg(
+    # Results are only counted, so one field of each is read and moved.
+    pages = t["place_pages"].withColumn("results", F.col("results.result_place_id"))
+    runs = pp.counted_pages(pages).groupBy("run_id").agg(
         start.alias("start"), (F.count("*") + F.sum("n_results")).alias("requests"))
     leads = run_decisions(t).groupBy("run_id").agg(F.count_if("is_new_lead").alias("leads"))
     return runs.join(leads, "run_id", "left").groupBy("start.campaign_id", "start.day").agg(

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetcrm.operators import quota
 from fleetcrm.plans import campaign_reports as plans
-from fleetcrm.plans.ingest import ingest_new_leads
+from fleetcrm.plans.ingest import INGESTED, ingest_new_leads, run_decisions
+from fleetcrm.sources.schemas import PLACE_PAGES
+from fleetcrm.sources.tables import Tables
 from tests.compare import assert_same
 
 CASES = [(plans.api_cap_breaches, plans.API_CAP_BREACHES_SQL), (plans.campaign_return, plans.CAMPAIGN_RETURN_SQL)]
@@ -28,6 +30,24 @@ def test_run_history_counts_every_new_lead_and_request(spark, small_dir):
     assert tuple(total) == (ingest_new_leads(spark, small_dir).count(), costs)
 
 
+def test_run_history_counts_results_without_reading_them(spark, small_dir, tmp_path, monkeypatch):
+    # Made-up pages: one landed twice without a result list, one with a missing result, one without a page before it.
+    found = {"result_name": "a", "result_place_id": None, "details": None}
+    day = dt.datetime(2025, 3, 1, 23)
+    pages = [(1, 7, 14, "wash", 1, "t", day, None), (1, 7, 14, "wash", 1, "t", day, None), (1, 7, 14, "wash", 2, None, day + dt.timedelta(days=1), [found, None]),
+             (2, 7, 14, "wash", 1, "", day, []), (3, 7, 14, "wash", 2, "t", day, [found])]
+    for name in INGESTED:
+        if name != "place_pages":
+            (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+    spark.createDataFrame(pages, PLACE_PAGES).write.parquet(str(tmp_path / "place_pages.parquet"))
+    read, counted_pages = [], plans.pp.counted_pages
+    run_decisions(Tables(spark, str(tmp_path)))
+    monkeypatch.setattr(plans.pp, "counted_pages", lambda pages: read.append(pages) or counted_pages(pages))
+    history = plans.campaign_run_history(spark, str(tmp_path))
+    assert read and all(pages.schema["results"].dataType.elementType.typeName() == "string" for pages in read)
+    assert [tuple(r)[:4] for r in history.collect()] == [(7, day.date(), 2, 5)]
+
+
 def replayed(runs, others, caps):
     """The same decisions by a plain loop over the runs."""
     spent, months, out = Counter(), Counter(), {}
